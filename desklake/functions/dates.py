@@ -68,7 +68,8 @@ def weekday_count(start: Column | str, end: Column | str) -> Column:
     """Monday-to-Friday days in ``[start, end]``; 0 when reversed; NULL when either is NULL."""
     start, end = _c(start), _c(end)
     n = _weekdays_before(F.date_add(end, 1)) - _weekdays_before(start)
-    return F.greatest(n, F.lit(0)).cast("int")
+    # greatest() skips NULLs, so a missing bound is handled before it.
+    return F.when(start.isNotNull() & end.isNotNull(), F.greatest(n, F.lit(0))).cast("int")
 
 
 def active_status(end: Column | str, as_of: dt.date | str, strict: bool = False, inactive=None) -> Column:

@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from desklake.operators.runs import latest_run
 from desklake.operators.sets import except_keys
@@ -20,7 +21,7 @@ from desklake.operators.sets import except_keys
 STAMP = "hist_datetime"
 
 
-def _ts(value: dt.datetime | str) -> dt.datetime:
+def as_utc(value: dt.datetime | str) -> dt.datetime:
     if isinstance(value, dt.datetime):
         return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
     parsed = dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
@@ -29,7 +30,7 @@ def _ts(value: dt.datetime | str) -> dt.datetime:
 
 def stamp(df: DataFrame, loaded_at: dt.datetime | str, col: str = STAMP) -> DataFrame:
     """Put the load time on every row."""
-    return df.withColumn(col, F.lit(_ts(loaded_at)).cast("timestamp"))
+    return df.withColumn(col, F.lit(as_utc(loaded_at)).cast("timestamp"))
 
 
 def batch_to_merge(batch: DataFrame, keys: list[str], run_col: str, loaded_at: dt.datetime | str) -> DataFrame:
@@ -89,6 +90,11 @@ def store_merge(batch: DataFrame, path: str, keys: list[str], run_col: str, load
     return True
 
 
+def with_stamp(schema: StructType) -> StructType:
+    """A copy of ``schema`` with the history stamp column added (the original is left untouched)."""
+    return StructType(list(schema.fields) + [StructField(STAMP, TimestampType())])
+
+
 def read_history(spark: SparkSession, path: str, schema=None, columns: list[str] | None = None) -> DataFrame:
     """Read the stored history with schema merging (older partitions get NULL in newer columns).
     With ``schema`` the partition columns keep their declared types."""

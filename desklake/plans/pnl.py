@@ -198,3 +198,127 @@ def pnl_by_deal(spark: SparkSession, base: str) -> DataFrame:
     return out.select("valuation_date", "deal_number", "portfolio", "counterparty", "legal_entity",
                       *DESK_ATTRIBUTES, "dtd_usd_and_adj", "ytd_usd_and_adj", "data_status",
                       "data_status_description", "refdata_datetime")
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ------------------
+
+_ROUNDED = ", ".join(f"round({m}) AS {m}" for m in PNL_MEASURES)
+_NL = "chr(10)"
+_PF_FAILED = " || ".join(f"'Look up on {c} on portfolio_attributes failed' || {_NL}" for c in DESK_ATTRIBUTES)
+
+#: Portfolio P&L transform (all columns) computed independently in SQL.
+PNL_BY_PORTFOLIO_FULL_SQL = f"""
+WITH p AS (
+  SELECT * FROM pnl_portfolio WHERE reval_date BETWEEN DATE '2023-01-02' AND DATE '2026-01-02'
+  QUALIFY run_datetime = max(run_datetime) OVER (PARTITION BY reval_date)),
+j AS (
+  SELECT p.*, a.bench, a.team, a.strategy, a.trader, a.last_updated_timestamp AS lut
+  FROM p LEFT JOIN portfolio_attributes a
+    ON upper(p.portfolio) = upper(a.portfolio) AND a.start_date IS NOT NULL AND a.start_date <= p.reval_date
+   AND (a.end_date IS NULL OR p.reval_date <= a.end_date))
+SELECT run_datetime, reval_date AS valuation_date, portfolio, portfolio_ccy, {_ROUNDED},
+       bench, team, strategy, trader,
+       CASE WHEN lut IS NULL THEN 'ERROR' ELSE 'OK' END AS data_status,
+       CASE WHEN lut IS NULL THEN {_PF_FAILED} END AS data_status_description
+FROM j"""
+
+PNL_BY_PORTFOLIO_SQL = f"""
+SELECT run_datetime, valuation_date, portfolio, portfolio_ccy, dtd_pf_ccy, dtd_usd, dtd_usd_and_adj,
+       mtd_usd_and_adj, ytd_usd_and_adj, bench, team, strategy, trader, data_status, data_status_description
+FROM ({PNL_BY_PORTFOLIO_FULL_SQL})"""
+
+_ALLOWED = """EXISTS (SELECT 1 FROM bench_allow b WHERE b.bench = s.bench AND b.start_date <= s.valuation_date
+                      AND (b.end_date IS NULL OR s.valuation_date <= b.end_date))"""
+
+PNL_BENCH_APPROVALS_SQL = f"""
+WITH t AS ({PNL_BY_PORTFOLIO_FULL_SQL}),
+s AS (
+  SELECT valuation_date, bench, round(sum(coalesce(ytd_usd_and_adj, 0))) AS ytd_usd,
+         round(sum(coalesce(dtd_usd_and_adj, 0))) AS dtd_usd, round(sum(coalesce(mtd_usd_and_adj, 0))) AS mtd_usd
+  FROM t WHERE bench IS NOT NULL AND valuation_date > DATE '2019-12-31' GROUP BY valuation_date, bench)
+SELECT valuation_date, bench, ytd_usd, dtd_usd, mtd_usd, false AS trader_signed_off, false AS controller_signed_off,
+       '' AS trader_comment, '' AS controller_comment, bench || ' ' || strftime(valuation_date, '%Y-%m-%d') AS report_key,
+       'OK' AS data_status
+FROM s WHERE {_ALLOWED}"""
+
+PNL_PORTFOLIO_MOVERS_SQL = f"""
+WITH t AS ({PNL_BY_PORTFOLIO_FULL_SQL}),
+s AS (
+  SELECT valuation_date, bench, portfolio, round(sum(coalesce(ytd_usd_and_adj, 0))) AS ytd_usd,
+         round(sum(coalesce(dtd_usd_and_adj, 0))) AS dtd_usd, round(sum(coalesce(mtd_usd_and_adj, 0))) AS mtd_usd
+  FROM t WHERE bench IS NOT NULL AND valuation_date > DATE '2019-12-31' GROUP BY valuation_date, bench, portfolio)
+SELECT valuation_date, bench, portfolio, ytd_usd, dtd_usd, mtd_usd, '' AS comment,
+       bench || ' ' || strftime(valuation_date, '%Y-%m-%d') AS bench_key,
+       bench || ' ' || strftime(valuation_date, '%Y-%m-%d') || ' ' || portfolio AS portfolio_key
+FROM s WHERE {_ALLOWED} AND (dtd_usd > 50000 OR dtd_usd < -50000)"""
+
+REPORT_ORDER_SQL = f"""
+SELECT valuation_date, bench, portfolio, dtd_usd FROM ({PNL_PORTFOLIO_MOVERS_SQL})
+ORDER BY valuation_date DESC, bench ASC NULLS LAST, portfolio ASC NULLS LAST"""
+
+MASK_UNLESS_SQL = f"""
+SELECT valuation_date, portfolio, data_status,
+       CASE WHEN data_status = 'OK' THEN bench END AS bench, CASE WHEN data_status = 'OK' THEN team END AS team
+FROM ({PNL_BY_PORTFOLIO_FULL_SQL})"""
+
+LATEST_RUN_SQL = """
+SELECT run_datetime, reval_date, portfolio, portfolio_ccy, dtd_usd_and_adj, mtd_usd_and_adj, ytd_usd_and_adj
+FROM pnl_portfolio QUALIFY run_datetime = max(run_datetime) OVER (PARTITION BY reval_date)"""
+
+DATE_WINDOW_SQL = """
+SELECT run_datetime, reval_date, portfolio, dtd_usd FROM pnl_portfolio
+WHERE reval_date BETWEEN DATE '2023-06-15' - INTERVAL 3 DAY AND DATE '2023-06-15'"""
+
+_TOP_DATES = """
+WITH h AS (SELECT * FROM pnl_portfolio QUALIFY run_datetime = max(run_datetime) OVER (PARTITION BY reval_date))
+SELECT run_datetime, reval_date, portfolio, dtd_usd_and_adj FROM h
+WHERE reval_date IN (SELECT DISTINCT reval_date FROM h WHERE reval_date IS NOT NULL ORDER BY reval_date DESC LIMIT {n})"""
+
+TOP_DATES_LATEST_VIEW_SQL = _TOP_DATES.format(n=2)
+TOP_DATES_RECENT_VIEW_SQL = _TOP_DATES.format(n=12)
+
+EFFECTIVE_LOOKUP_SQL = """
+SELECT d.deal_num, d.run_datetime, d.reval_date, d.portfolio, a.bench, a.trader
+FROM deal_pnl d LEFT JOIN portfolio_attributes a
+  ON d.portfolio = a.portfolio AND d.reval_date IS NOT NULL
+ AND (a.start_date IS NULL OR a.start_date <= d.reval_date) AND (a.end_date IS NULL OR d.reval_date <= a.end_date)"""
+
+ROUND_COLUMNS_SQL = """
+SELECT deal_num, run_datetime, reval_date, round(dtd_usd) AS dtd_usd, round(mtd_usd) AS mtd_usd,
+       round(ytd_usd) AS ytd_usd, dtd_adj_usd
+FROM deal_pnl"""
+
+ROUND_TO_LONG_SQL = """
+SELECT deal_num, run_datetime, reval_date, CAST(round(dtd_pf_ccy) AS BIGINT) AS dtd_pf_ccy,
+       CAST(round(mtd_pf_ccy) AS BIGINT) AS mtd_pf_ccy, CAST(round(ytd_pf_ccy) AS BIGINT) AS ytd_pf_ccy
+FROM deal_pnl"""
+
+_DATED = "(x.start_date IS NULL OR x.start_date <= l.reval_date) AND (x.end_date IS NULL OR l.reval_date <= x.end_date)"
+
+
+def _msg(col: str, table: str) -> str:
+    return f"CASE WHEN {col} IS NULL THEN 'Look up of {table} on {col} failed.' || chr(10) ELSE '' END"
+
+
+_DEAL_DESC = " || ".join(_msg(c, t) for c, t in DEAL_LOOKUP_CHECKS)
+
+PNL_BY_DEAL_SQL = f"""
+WITH l AS (SELECT * FROM deal_pnl QUALIFY run_datetime = max(run_datetime) OVER (PARTITION BY reval_date)),
+j AS (
+  SELECT l.reval_date AS valuation_date, l.deal_num AS deal_number, l.portfolio,
+         cp.long_name AS counterparty, le.long_name AS legal_entity, pa.bench, pa.team, pa.strategy, pa.trader,
+         l.dtd_usd_and_adj, l.ytd_usd_and_adj,
+         greatest(cp.last_updated_timestamp, le.last_updated_timestamp, pa.last_updated_timestamp) AS refdata_datetime
+  FROM l
+  LEFT JOIN counterparties cp ON cp.short_name = l.external_business_unit AND l.reval_date IS NOT NULL
+       AND {_DATED.replace('x.', 'cp.')}
+  LEFT JOIN counterparties le ON le.short_name = l.internal_legal_entity AND l.reval_date IS NOT NULL
+       AND {_DATED.replace('x.', 'le.')}
+  LEFT JOIN portfolio_attributes pa ON pa.portfolio = l.portfolio AND l.reval_date IS NOT NULL
+       AND {_DATED.replace('x.', 'pa.')}),
+k AS (SELECT *, {_DEAL_DESC} AS data_status_description FROM j)
+SELECT valuation_date, deal_number, portfolio, counterparty, legal_entity, bench, team, strategy, trader,
+       CAST(round(dtd_usd_and_adj) AS BIGINT) AS dtd_usd_and_adj, CAST(round(ytd_usd_and_adj) AS BIGINT) AS ytd_usd_and_adj,
+       CASE WHEN contains(data_status_description, 'failed') THEN 'ERROR' ELSE 'OK' END AS data_status,
+       data_status_description, refdata_datetime
+FROM k"""

@@ -210,3 +210,166 @@ def hub_mirror(spark: SparkSession, base: str) -> DataFrame:
     t = risk_summary_typed(spark, base).select(*KEY, "analysis_date", "projection_index", "risk_factor_name",
                                                 "delta", "mr_delta")
     return hub_mirror_of(t, read_table(spark, base, "limit_parameters"), ["delta", "mr_delta"])
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ------------------
+
+_NUM = "TRY_CAST(replace({c}, ',', '') AS DOUBLE) AS {c}"
+
+#: The typed risk summary computed independently in SQL.
+RISK_SUMMARY_TYPED_SQL = f"""
+SELECT try_strptime(run_datetime, '%Y-%m-%d %H:%M:%S') AS run_datetime,
+       TRY_CAST(request_id AS INTEGER) AS request_id,
+       CAST(try_strptime(analysis_date, '%Y-%m-%d') AS DATE) AS analysis_date,
+       request_type, business_unit, portfolio, internal_bu, currency_id, instrument_type, toolset,
+       external_portfolio, projection_index, uom,
+       TRY_CAST(grid_point_id AS INTEGER) AS grid_point_id, grid_point_name,
+       CAST(try_strptime(grid_point_start_date, '%Y-%m-%d') AS DATE) AS grid_point_start_date,
+       CAST(try_strptime(grid_point_end_date, '%Y-%m-%d') AS DATE) AS grid_point_end_date,
+       {", ".join(_NUM.format(c=c) for c in ["delta", "gamma", "vega", "theta"])},
+       risk_factor_name, risk_factor_ccy, risk_factor_uom,
+       {", ".join(_NUM.format(c=c) for c in ["mr_delta", "mr_gamma", "mr_vega", "mr_theta", "market_value"])},
+       bucket_name, TRY_CAST(bucket_id AS INTEGER) AS bucket_id, TRY_CAST(bucket_order AS INTEGER) AS bucket_order,
+       CAST(try_strptime(bucket_start_date, '%Y-%m-%d') AS DATE) AS bucket_start_date,
+       CAST(try_strptime(bucket_end_date, '%Y-%m-%d') AS DATE) AS bucket_end_date,
+       extract_type, type, source_file, line_number
+FROM risk_summary_raw
+"""
+
+
+def _over_typed(select: str) -> str:
+    return f"WITH t AS ({RISK_SUMMARY_TYPED_SQL})\n{select}"
+
+
+BOOK_CLASSIFY_SQL = _over_typed("""
+SELECT source_file, line_number, portfolio,
+       CASE WHEN portfolio LIKE '%FIN%' THEN 'Financial' WHEN portfolio LIKE '%PHYS%' THEN 'Physical' END AS physical_financial,
+       CASE WHEN portfolio LIKE '%FIN%' THEN portfolio END AS financial_book,
+       CASE WHEN portfolio NOT LIKE '%FIN%' AND portfolio LIKE '%PHYS%' THEN portfolio END AS physical_book,
+       coalesce(suffix(portfolio, '_PH') OR suffix(portfolio, '- PH'), false) AS ph_flag,
+       coalesce(suffix(portfolio, '_BM'), false) AS bm_flag,
+       coalesce(delta <> 0, false) OR coalesce(gamma <> 0, false) OR coalesce(vega <> 0, false) AS has_exposure
+FROM t""")
+
+_SEASON = ("CASE WHEN {d} IS NULL THEN NULL WHEN month({d}) BETWEEN 4 AND 9 THEN year({d}) || ' S' "
+           "WHEN month({d}) >= 10 THEN year({d}) || ' W' ELSE (year({d}) - 1) || ' W' END")
+
+BUCKET_LABELS_SQL = _over_typed(f"""
+SELECT source_file, line_number, bucket_end_date, strftime(bucket_end_date, '%b-%Y') AS bucket_month,
+       year(bucket_end_date) || ' Q' || quarter(bucket_end_date) AS bucket_quarter,
+       {_SEASON.format(d="bucket_end_date")} AS bucket_season,
+       CAST(year(bucket_end_date) AS VARCHAR) AS bucket_year
+FROM t""")
+
+MONTH_BOUNDS_SQL = _over_typed("""
+SELECT source_file, line_number, grid_point_start_date,
+       CAST(date_trunc('month', grid_point_start_date) AS DATE) AS grid_point_month,
+       last_day(grid_point_start_date) AS grid_point_month_end
+FROM t""")
+
+LIQUID_WINDOW_SQL = _over_typed("""
+SELECT source_file, line_number, analysis_date, grid_point_start_date,
+       CASE WHEN grid_point_start_date <= last_day(CAST(date_trunc('month', analysis_date) + INTERVAL 36 MONTH AS DATE))
+            THEN 'Liquid Window' ELSE 'Outside Liquid Window' END AS liquid_window
+FROM t""")
+
+TRADE_STATUS_SQL = _over_typed("""
+SELECT source_file, line_number, bucket_end_date,
+       CASE WHEN bucket_end_date >= DATE '2024-06-30' THEN 'Active' END AS trade_status
+FROM t""")
+
+CURRENCY_SPLIT_SQL = _over_typed("""
+SELECT source_file, line_number, uom, risk_factor_name,
+       CASE WHEN uom = 'Currency' AND risk_factor_name = 'FX_EUR' THEN 'EUR'
+            WHEN uom = 'Currency' AND risk_factor_name = 'FX_GBP' THEN 'GBP' ELSE uom END AS delta_unit,
+       CASE WHEN uom = 'Currency' AND risk_factor_name = 'FX_EUR' THEN mr_delta ELSE 0.0 END AS mr_delta_eur,
+       CASE WHEN uom = 'Currency' AND risk_factor_name = 'FX_GBP' THEN mr_delta ELSE 0.0 END AS mr_delta_gbp
+FROM t""")
+
+DROP_BLANK_ROWS_SQL = _over_typed("""
+SELECT source_file, line_number, delta, market_value FROM t
+WHERE NOT (delta IS NULL AND gamma IS NULL AND vega IS NULL AND theta IS NULL AND mr_delta IS NULL
+           AND mr_gamma IS NULL AND mr_vega IS NULL AND mr_theta IS NULL AND market_value IS NULL)""")
+
+SCOPE_FILTER_SQL = _over_typed("""
+SELECT source_file, line_number, business_unit, uom, risk_factor_name FROM t
+WHERE uom NOT IN ('BBL', 'GAL', 'EUR', 'GBP')
+  AND risk_factor_name NOT IN ('DummyRF', 'FX_EUR', 'FX_GBP', 'Unknown')
+  AND starts_with(business_unit, 'LNG')""")
+
+CONVERSION_RATE_SQL = _over_typed("""
+, r AS (
+  SELECT t.source_file, t.line_number, t.uom, t.delta,
+         CASE WHEN t.uom = 'MMBtu' THEN 1.0 ELSE u.conversion END AS rate
+  FROM t LEFT JOIN unit_conversions u ON t.uom <> 'MMBtu' AND u.from_unit = t.uom AND u.to_unit = 'MMBtu')
+SELECT source_file, line_number, uom, delta, rate, delta * rate AS converted_delta FROM r""").replace(")\n, r AS", "), r AS")
+
+MISSING_RATES_SQL = CONVERSION_RATE_SQL.replace(
+    "SELECT source_file, line_number, uom, delta, rate, delta * rate AS converted_delta FROM r",
+    "SELECT DISTINCT uom AS from_unit, 'MMBtu' AS to_unit FROM r WHERE rate IS NULL")
+
+OVERRIDE_LOOKUP_SQL = _over_typed("""
+, o AS (
+  SELECT t.source_file, t.line_number, t.instrument_type, t.risk_factor_name, t.projection_index,
+         opt.reporting_curve_name AS opt_name, pl.reporting_curve_name AS plain_name
+  FROM t
+  LEFT JOIN curve_map opt ON opt.instrument_type IS NOT NULL AND opt.instrument_type = t.instrument_type
+                         AND opt.source_curve_name = t.risk_factor_name
+  LEFT JOIN curve_map pl ON pl.instrument_type IS NULL
+                        AND pl.source_curve_name = coalesce(t.projection_index, t.risk_factor_name))
+SELECT source_file, line_number, instrument_type, risk_factor_name, projection_index,
+       coalesce(nullif(opt_name, ''), plain_name, 'unmapped') AS reporting_curve_name FROM o""").replace(")\n, o AS", "), o AS")
+
+FILL_MISSING_SQL = OVERRIDE_LOOKUP_SQL.replace(
+    """SELECT source_file, line_number, instrument_type, risk_factor_name, projection_index,
+       coalesce(nullif(opt_name, ''), plain_name, 'unmapped') AS reporting_curve_name FROM o""",
+    """SELECT source_file, line_number, coalesce(projection_index, risk_factor_name) AS projection_index,
+       CASE WHEN coalesce(nullif(opt_name, ''), plain_name, 'unmapped') = 'unmapped' THEN 'Mapping not found'
+            ELSE coalesce(nullif(opt_name, ''), plain_name) END AS reporting_curve_name FROM o""")
+
+PARAMETER_LOOKUP_SQL = _over_typed("""
+SELECT t.source_file, t.line_number, t.analysis_date, t.projection_index, coalesce(p.value, 1.0) AS factor
+FROM t LEFT JOIN limit_parameters p
+  ON p.parameter_type = 'HUB_MIRROR' AND p.name = t.projection_index
+ AND (p.start_date IS NULL OR p.start_date <= t.analysis_date)
+ AND (p.end_date IS NULL OR t.analysis_date <= p.end_date)""")
+
+LATEST_RUN_BETWEEN_SQL = _over_typed("""
+SELECT source_file, line_number, run_datetime, analysis_date, portfolio, delta FROM t
+WHERE analysis_date > DATE '2023-03-01' AND analysis_date < DATE '2023-06-01'
+QUALIFY run_datetime = max(run_datetime) OVER (PARTITION BY analysis_date)""")
+
+_GRID_KEY_LIST = ", ".join(GRID_KEYS)
+
+GRID_POINT_TOTALS_SQL = _over_typed(f"""
+, l AS (SELECT * FROM t QUALIFY run_datetime = max(run_datetime) OVER (PARTITION BY analysis_date))
+SELECT {_GRID_KEY_LIST}, sum(mr_delta) AS mr_delta, sum(mr_gamma) AS mr_gamma, sum(mr_vega) AS mr_vega,
+       sum(mr_theta) AS mr_theta, sum(market_value) AS market_value
+FROM l GROUP BY ALL""").replace(")\n, l AS", "), l AS")
+
+EXPOSURE_MONTHLY_SQL = f"""
+WITH g AS ({GRID_POINT_TOTALS_SQL}),
+m AS (
+  SELECT g.*, CAST(ms AS DATE) AS month_start
+  FROM g, unnest(generate_series(date_trunc('month', grid_point_start_date), date_trunc('month', grid_point_end_date),
+                                 INTERVAL 1 MONTH)) AS u(ms)
+  WHERE grid_point_start_date IS NOT NULL AND grid_point_end_date IS NOT NULL
+    AND grid_point_start_date <= grid_point_end_date),
+d AS (
+  SELECT *, CAST(least(grid_point_end_date, last_day(month_start)) - greatest(grid_point_start_date, month_start) + 1 AS INTEGER) AS days,
+         grid_point_end_date - grid_point_start_date + 1 AS total_days
+  FROM m)
+SELECT {_GRID_KEY_LIST}, month_start AS bucket_start_date, last_day(month_start) AS bucket_end_date, days,
+       round(days * (mr_delta / total_days), 6) AS mr_delta, round(days * (mr_gamma / total_days), 6) AS mr_gamma,
+       round(days * (mr_vega / total_days), 6) AS mr_vega, round(days * (mr_theta / total_days), 6) AS mr_theta,
+       round(days * (market_value / total_days), 6) AS market_value
+FROM d"""
+
+HUB_MIRROR_SQL = _over_typed("""
+SELECT source_file, line_number, analysis_date, projection_index, risk_factor_name, delta, mr_delta FROM t
+UNION ALL
+SELECT t.source_file, t.line_number, t.analysis_date, t.projection_index, 'HUB_MIRROR', t.delta * p.value, t.mr_delta * p.value
+FROM t JOIN limit_parameters p
+  ON p.parameter_type = 'HUB_MIRROR' AND p.name = t.projection_index
+ AND (p.start_date IS NULL OR p.start_date <= t.analysis_date)
+ AND (p.end_date IS NULL OR t.analysis_date <= p.end_date)""")

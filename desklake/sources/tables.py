@@ -30,3 +30,9 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     """Overwrite only the partitions of ``path`` that ``df`` holds rows for."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+
+
+def table_glob(base: str, name: str) -> str:
+    """A glob naming exactly one stored table file, usable as a file-stream source path (a plain
+    file path is not accepted there; a glob is)."""
+    return f"{base.rstrip('/')}/{{{name}.parquet}}"
