@@ -13,7 +13,7 @@ def _c(col: Column | str) -> Column:
 
 def parse_number(text: Column | str, dtype: str = "double") -> Column:
     """Source text to a number: every thousands comma removed, anything unparseable gives NULL."""
-    return F.regexp_replace(_c(text), ",", "").try_cast(dtype)
+    return F.translate(_c(text), ",", "").try_cast(dtype)
 
 
 def round_half_up(col: Column | str, scale: int = 0) -> Column:

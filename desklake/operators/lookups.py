@@ -2,8 +2,10 @@
 
 Every lookup is a left join that keeps each fact row: no match gives NULL attributes, and several
 matching versions (overlaps, repeated rows) give one row each, as the reference data dictates.
-Lookup tables grow far slower than facts, so they are broadcast after a row-count check; past
-that bound the join falls back to a shuffle join whose skewed keys adaptive execution splits.
+Lookup tables grow far slower than facts. They are joined without a hint, so the planner checks
+their size from file statistics against ``spark.sql.autoBroadcastJoinThreshold`` and broadcasts
+them when they fit (no extra job), falling back to a shuffle join whose skewed keys adaptive
+execution splits when a table outgrows the bound.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from desklake.functions.quality import ERROR, OK
-from desklake.operators.joins import in_force, sized_broadcast
+from desklake.operators.joins import in_force
 
 _ids = itertools.count()
 
@@ -48,7 +50,7 @@ def effective_lookup(facts: DataFrame, ref: DataFrame, key: str | list[str], ref
     if date_col is not None:
         proj += [F.col(start).alias(f"{p}s"), F.col(end).alias(f"{p}e")]
     proj += [F.col(src).alias(out) for out, src in columns.items()]
-    r = sized_broadcast(ref.select(proj))
+    r = ref.select(proj)
 
     cond = reduce(lambda a, b: a & b, [norm(facts[k]) == r[f"{p}k{i}"] for i, k in enumerate(keys)])
     if date_col is not None:
@@ -90,8 +92,7 @@ def allow_list(facts: DataFrame, ref: DataFrame, key: str, ref_key: str, date_co
                start: str = "start_date", end: str = "end_date") -> DataFrame:
     """Keep fact rows whose key is allowed on their date; several allowing rows do not multiply."""
     p = _prefix()
-    r = sized_broadcast(ref.select(F.col(ref_key).alias(f"{p}k"), F.col(start).alias(f"{p}s"),
-                                   F.col(end).alias(f"{p}e")))
+    r = ref.select(F.col(ref_key).alias(f"{p}k"), F.col(start).alias(f"{p}s"), F.col(end).alias(f"{p}e"))
     cond = (facts[key] == r[f"{p}k"]) & in_force(facts[date_col], r[f"{p}s"], r[f"{p}e"], null_start_open=False)
     return facts.join(r, cond, "left_semi")
 
@@ -157,8 +158,8 @@ def conformed_unit(facts: DataFrame, units: DataFrame, bu_col: str, uom_col: str
     """
     tmp = "__bu_key"
     keyed = facts.withColumn(tmp, F.lit(business_unit) if business_unit else F.col(bu_col))
-    joined = equi_lookup(keyed, units, [tmp, uom_col], ["business_unit", "from_unit"], {"__conf": "conformed_unit"})
-    return joined.withColumn(out, F.coalesce(F.col("__conf"), F.col(uom_col))).drop("__conf", tmp)
+    joined = equi_lookup(keyed, units, [tmp, uom_col], ["business_unit", "from_unit"], {"__conformed_match": "conformed_unit"})
+    return joined.withColumn(out, F.coalesce(F.col("__conformed_match"), F.col(uom_col))).drop("__conformed_match", tmp)
 
 
 def scalar_rate(rates: DataFrame, from_unit: str, to_unit: str) -> DataFrame:

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desklake.functions import classify, dates
-from desklake.operators import filters, lookups, months, runs
+from desklake.operators import filters, limits, lookups, months, runs
 from desklake.operators.aggregates import sum_by
 from desklake.operators.contracts import cast_by_contract
 from desklake.schemas import RISK_MEASURES, RISK_SUMMARY
-from desklake.sources.tables import read_table
+from desklake.sources.tables import read_facts, read_table
 
 KEY = ["source_file", "line_number"]
 
@@ -28,7 +28,7 @@ def type_risk_summary(raw: DataFrame) -> DataFrame:
 
 def risk_summary_typed(spark: SparkSession, base: str) -> DataFrame:
     """The typed market-risk summary over the whole raw extract."""
-    return type_risk_summary(read_table(spark, base, "risk_summary_raw"))
+    return type_risk_summary(read_facts(spark, base, "risk_summary_raw"))
 
 
 def append_risk_summary_typed(raw: DataFrame, typed_path: str) -> bool:
@@ -193,23 +193,11 @@ def write_exposure_monthly(spark: SparkSession, base: str, path: str) -> None:
     exposure_monthly(spark, base).write.mode("overwrite").parquet(path)
 
 
-def hub_mirror_of(typed: DataFrame, params: DataFrame, scaled: list[str],
-                  parameter_type: str = "HUB_MIRROR", factor_col: str = "risk_factor_name",
-                  name_col: str = "projection_index", date_col: str = "analysis_date") -> DataFrame:
-    """Every row, plus one copy per hub parameter in force for it with ``scaled`` columns
-    multiplied by the parameter and the risk factor set to the parameter type."""
-    copies = lookups.effective_lookup(typed, params, name_col, "name", date_col, {"__hub": "value"},
-                                      how="inner", ref_filter=F.col("parameter_type") == parameter_type)
-    copies = copies.withColumns({c: F.col(c) * F.col("__hub") for c in scaled})
-    copies = copies.withColumn(factor_col, F.lit(parameter_type)).drop("__hub")
-    return typed.unionByName(copies)
-
-
 def hub_mirror(spark: SparkSession, base: str) -> DataFrame:
     """Risk rows with a mirrored, scaled copy for each hub factor in force."""
     t = risk_summary_typed(spark, base).select(*KEY, "analysis_date", "projection_index", "risk_factor_name",
                                                 "delta", "mr_delta")
-    return hub_mirror_of(t, read_table(spark, base, "limit_parameters"), ["delta", "mr_delta"])
+    return limits.hub_mirror(t, read_table(spark, base, "limit_parameters"), ["delta", "mr_delta"])
 
 
 # ---- reference SQL (DuckDB, tables registered as views under their names) ------------------

@@ -14,6 +14,24 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def read_facts(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read a fact table, spread over at least as many partitions as the cluster has cores.
+
+    A table stored as one unsplittable file (one Parquet row group, one compressed CSV) scans as
+    a single task, which would leave every later per-row step on one core. Only then is it
+    redistributed round-robin; a table already scanned in enough splits is returned as is, so at
+    scale this adds no shuffle.
+    """
+    return spread(read_table(spark, base, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet by replace (``overwrite``) or ``append``.
 

@@ -3,7 +3,7 @@ tables and on the copy with NULLs, repeated rows and repeated keys."""
 
 import pytest
 
-from desklake.plans import history, monitoring, physical, pnl, risk
+from desklake.plans import exposure, history, monitoring, physical, pnl, risk
 from desklake.streaming import pnl_history, risk_ingest
 
 from tests.helpers import assert_same_rows, duck_rows
@@ -50,6 +50,7 @@ CASES = {
     "global_freshness": (physical.global_freshness, physical.GLOBAL_FRESHNESS_SQL),
     "per_lookup_status": (physical.per_lookup_status, physical.PER_LOOKUP_STATUS_SQL),
     "conversion_matrix": (physical.conversion_matrix, physical.CONVERSION_MATRIX_SQL),
+    "union_sources": (exposure.union_sources, exposure.UNION_SOURCES_SQL),
     "ingestion_tracker": (monitoring.ingestion_tracker, monitoring.INGESTION_TRACKER_SQL),
     "restatement_detect": (monitoring.restatement_detect, monitoring.RESTATEMENT_DETECT_SQL),
     "restatement_report": (monitoring.restatement_report, monitoring.RESTATEMENT_REPORT_SQL),
