@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
+from desklake.operators.joins import null_safe_on, sized_broadcast
 from desklake.operators.runs import latest_run
 from desklake.operators.sets import except_keys
+from desklake.session import ensure_checkpoint_dir
 
 STAMP = "hist_datetime"
 
@@ -66,27 +68,51 @@ def replay_history(typed: DataFrame, keys: list[str], run_col: str) -> DataFrame
 
 # ---- stored history -------------------------------------------------------------------------
 
+def by_partition(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Group rows by their table partition before writing: adaptive execution then writes about
+    one file per partition and splits an oversized (hot) partition over several tasks and files."""
+    return df.hint("rebalance", *keys)
+
+
 def write_partitions(df: DataFrame, path: str, keys: list[str]) -> None:
     """Overwrite only the partitions of ``path`` that ``df`` has rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_partition(df, keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*keys).parquet(path))
 
 
-def store_rebuild(typed: DataFrame, path: str, keys: list[str], run_col: str, loaded_at: dt.datetime | str) -> None:
+def store_rebuild(typed: DataFrame, path: str, keys: list[str], run_col: str, loaded_at: dt.datetime | str,
+                  partition_keys: list[str] | None = None) -> None:
     """Flush: discard the stored history and write the stamped rebuild (static overwrite)."""
-    (rebuild_history(typed, keys, run_col, loaded_at).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy(*keys).parquet(path))
+    partition_keys = partition_keys or keys
+    (by_partition(rebuild_history(typed, keys, run_col, loaded_at), partition_keys).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy(*partition_keys).parquet(path))
 
 
-def store_merge(batch: DataFrame, path: str, keys: list[str], run_col: str, loaded_at: dt.datetime | str) -> bool:
-    """Merge a batch into the stored history, rewriting only the touched key partitions.
+def store_merge(batch: DataFrame, path: str, keys: list[str], run_col: str, loaded_at: dt.datetime | str,
+                partition_keys: list[str] | None = None) -> bool:
+    """Merge a batch into the stored history, rewriting only the touched partitions.
 
-    An empty batch changes nothing. Returns whether anything was written.
+    By default the table is partitioned by the merge keys, so the kept batch rows are exactly the
+    new content of their partitions and the history is never read. With coarser
+    ``partition_keys`` (for example the date when merging by date and source), the touched
+    partitions are read back (partition pruning), their rows of untouched keys kept, and the
+    result checkpointed to cut its lineage to the files it is about to replace. An empty batch
+    changes nothing. Returns whether anything was written.
     """
+    partition_keys = partition_keys or keys
     kept = batch_to_merge(batch, keys, run_col, loaded_at)
     if kept.isEmpty():
         return False
-    write_partitions(kept, path, keys)
+    if list(partition_keys) == list(keys):
+        write_partitions(kept, path, keys)
+        return True
+    spark = kept.sparkSession
+    stored = read_history(spark, path, kept.schema)
+    touched = sized_broadcast(kept.select(*partition_keys).distinct())
+    old = stored.join(touched, null_safe_on(stored, touched, partition_keys), "left_semi")
+    merged = except_keys(old, kept, keys).unionByName(kept)
+    ensure_checkpoint_dir(spark)
+    write_partitions(merged.checkpoint(), path, partition_keys)
     return True
 
 

@@ -137,3 +137,17 @@ def test_common_and_except_keys_nulls(spark):
     assert sets.common_keys(a, b, ["d", "s"]).count() == 1
     assert sets.except_keys(a, b.where("d is not null"), ["d"]).collect()[0].s == "y"
     assert sets.except_keys(a, b, ["d"]).count() == 0
+
+
+def test_stored_merge_by_source_in_date_partitions(spark, tmp_path):
+    path = str(tmp_path / "by_source")
+    old, new = (df.withColumnRenamed("hist_datetime", "run") for df in _uneven(spark))
+    keys = ["valuation_date", "source"]
+    history.store_rebuild(old, path, keys, "run", ts(2020, 1, 10), partition_keys=["valuation_date"])
+    history.store_merge(new, path, keys, "run", ts(2020, 2, 1), partition_keys=["valuation_date"])
+    history.store_merge(new, path, keys, "run", ts(2020, 2, 1), partition_keys=["valuation_date"])
+    stored = history.read_history(spark, path, history.with_stamp(new.schema))
+    assert sorted((str(r.valuation_date), r.source, r.value) for r in stored.collect()) == [
+        ("2020-01-01", "gas", 2), ("2020-01-01", "power", 2), ("2020-01-02", "gas", 1), ("2020-01-02", "power", 2)]
+    assert {d for d in os.listdir(path) if d.startswith("valuation_date=")} == {"valuation_date=2020-01-01",
+                                                                              "valuation_date=2020-01-02"}
