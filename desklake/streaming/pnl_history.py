@@ -1,9 +1,10 @@
 """Keep the portfolio P&L history current from a stream of typed runs.
 
 Each micro-batch (``foreachBatch``) first appends its runs to the typed table, in a folder named
-by the batch id so that a batch replayed after a failure overwrites its own earlier attempt
-instead of duplicating it. It then recomputes the latest run of every date the batch touched
-from *all* runs received so far and rewrites only those date partitions of the history. An older
+by the batch id (partitioned by date inside) so that a batch replayed after a failure overwrites
+its own earlier attempt instead of duplicating it. It then recomputes the latest run of every
+date the batch touched from *all* runs received so far -- reading only those dates' partitions --
+and rewrites only those date partitions of the history. An older
 run arriving after a newer one therefore never replaces it, late restatements are never dropped,
 and no stream state or watermark is needed.
 """
@@ -14,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desklake.operators.history import STAMP, with_stamp, write_partitions
-from desklake.operators.joins import sized_broadcast
 from desklake.operators.runs import latest_run
 
 DATE, RUN = "reval_date", "run_datetime"
@@ -23,13 +23,14 @@ DATE, RUN = "reval_date", "run_datetime"
 def merge_batch(batch: DataFrame, batch_id: int, typed_path: str, history_path: str) -> None:
     spark = batch.sparkSession
     rows = batch.where(F.col(DATE).isNotNull() & F.col(RUN).isNotNull())
-    rows.write.mode("overwrite").parquet(f"{typed_path}/batch={batch_id}")
-    touched = rows.select(DATE).distinct()
-    if touched.isEmpty():
+    (rows.write.mode("overwrite").partitionBy(DATE).parquet(f"{typed_path}/batch={batch_id}"))
+    # The dates one increment touches are bounded by the calendar, so they are listed on the
+    # driver and turned into a partition filter: only those dates of the received runs are read.
+    touched = [r[0] for r in rows.select(DATE).distinct().collect()]
+    if not touched:
         return
-    received = spark.read.parquet(typed_path).drop("batch")
-    affected = received.join(sized_broadcast(touched), DATE, "left_semi")
-    kept = latest_run(affected, [DATE], RUN)
+    received = spark.read.parquet(typed_path).where(F.col(DATE).isin(touched)).drop("batch")
+    kept = latest_run(received, [DATE], RUN)
     # The survivor is stamped with its own run time: the stream has no load clock of its own.
     write_partitions(kept.withColumn(STAMP, F.col(RUN)), history_path, [DATE])
 
