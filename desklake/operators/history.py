@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
@@ -107,7 +108,12 @@ def store_merge(batch: DataFrame, path: str, keys: list[str], run_col: str, load
         write_partitions(kept, path, keys)
         return True
     spark = kept.sparkSession
-    stored = read_history(spark, path, kept.schema)
+    try:
+        stored = read_history(spark, path, kept.schema)
+    except AnalysisException:
+        # No history yet: the batch is the whole content of its partitions.
+        write_partitions(kept, path, partition_keys)
+        return True
     touched = sized_broadcast(kept.select(*partition_keys).distinct())
     old = stored.join(touched, null_safe_on(stored, touched, partition_keys), "left_semi")
     merged = except_keys(old, kept, keys).unionByName(kept)

@@ -76,3 +76,27 @@ def forward_curves_job(spark: SparkSession, base: str, out: str, loaded_at: dt.d
 def exposure_monthly_job(spark: SparkSession, base: str, out: str) -> dict:
     """Replace the monthly exposure table."""
     return {"monthly": _replace(risk.exposure_monthly(spark, base), f"{out}/exposure_monthly")}
+
+
+def exposure_history_job(spark: SparkSession, base: str, out: str, loaded_at: dt.datetime) -> dict:
+    """Merge the conformed risk of the latest runs into its history by valuation date."""
+    from desklake.plans.exposure import exposure_conformed_of
+    conformed = exposure_conformed_of(spark, base)
+    history.store_merge(conformed, f"{out}/exposure_conformed_history", ["valuation_date"], "run_datetime", loaded_at)
+    return {"history": f"{out}/exposure_conformed_history"}
+
+
+def limits_history_job(spark: SparkSession, base: str, out: str, loaded_at: dt.datetime) -> dict:
+    """Merge the combined and the limits exposure into their histories by valuation date and
+    source (date partitions; a source missing from a rerun keeps its rows)."""
+    from desklake.plans.exposure import exposure_combined, for_limits
+    combined = _replace(exposure_combined(spark, base), f"{out}/exposure_combined")
+    stored = spark.read.parquet(combined)
+    keys = ["valuation_date", "source"]
+    history.store_merge(stored, f"{out}/exposure_combined_history", keys, "run_datetime", loaded_at,
+                        partition_keys=["valuation_date"])
+    limits = for_limits(stored, read_table(spark, base, "limit_parameters"))
+    history.store_merge(limits, f"{out}/exposure_for_limits_history", keys, "run_datetime", loaded_at,
+                        partition_keys=["valuation_date"])
+    return {"combined": combined, "combined_history": f"{out}/exposure_combined_history",
+            "limits_history": f"{out}/exposure_for_limits_history"}

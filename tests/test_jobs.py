@@ -24,3 +24,14 @@ def test_jobs_write_their_tables(spark, data_dir, tmp_path):
     transformed = spark.read.parquet(deal["transformed"])
     assert spark.read.parquet(deal["history"]).count() == transformed.where("valuation_date is not null").count()
     assert spark.read.parquet(curves["history"]).count() > 0
+
+
+def test_exposure_history_jobs(spark, data_dir, tmp_path):
+    base, out = f"{data_dir}/sf0.001", str(tmp_path)
+    first = jobs.exposure_history_job(spark, base, out, LOADED)
+    jobs.exposure_history_job(spark, base, out, LOADED)
+    assert spark.read.parquet(first["history"]).count() > 0
+    paths = jobs.limits_history_job(spark, base, out, LOADED)
+    combined = spark.read.parquet(paths["combined"])
+    assert spark.read.parquet(paths["combined_history"]).count() == combined.count()
+    assert spark.read.parquet(paths["limits_history"]).count() > 0
