@@ -5,7 +5,8 @@ The jobs take the feeds' typed layouts as DataFrames:
 * gas risk: ``run_datetime, analysis_date, deal_number, portfolio, trader, internal_bu, external_bu,
   internal_le, external_le, broker, instrument_type, toolset, projection_index, uom, risk_factor_name,
   risk_factor_uom, grid_point_name, grid_point_start_date_long, grid_point_end_date_long, delta, gamma,
-  vega, theta, mr_delta, mr_gamma, mr_vega, mr_theta, trade_date``;
+  vega, theta, mr_delta, mr_gamma, mr_vega, mr_theta, trade_date`` and optionally ``contract_month``
+  (integer ``yyyyMM``);
 * power risk: the same columns (its unit is always MWh);
 * power hedges: ``run_datetime, cob_date, trade_id, trade_type, book, counterparty, curve, price,
   hedge_quantity, maturity_start, maturity_end, currency, trade_date``.
@@ -18,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from desklake.functions import classify, dates, quality
+from desklake.functions import classify, dates, quality, text
 from desklake.operators import filters, lookups, runs, units
 from desklake.plans.exposure import (CURVE_LAYOUT, DESK, LIMITS_DETAIL, REPORT_AS_OF, _active_float, _book_columns,
                                      _layout)
@@ -211,4 +212,7 @@ def gas_curve(gas: DataFrame, parties: DataFrame, rates: DataFrame, curves: Data
         "exposure": classify.any_nonzero(["delta", "gamma", "vega"]), "trade_id": F.col("deal_number").cast("string"),
         "trade_type": F.col("instrument_type"), "exposure_type": F.lit("Curve"),
     })
+    if "contract_month" in x.columns:
+        month = text.month_from_yyyymm("contract_month")
+        x = x.withColumns({"delivery_month": F.date_format(month, "MM"), "delivery_year": F.date_format(month, "yyyy")})
     return _layout(x, CURVE_LAYOUT)

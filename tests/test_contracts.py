@@ -36,3 +36,11 @@ def test_select_by_contract_and_version(spark):
     assert select_by_version(df, c, 1).columns == ["a"]
     with pytest.raises(ValueError):
         select_by_contract(df.drop("b"), c)
+
+
+def test_header_cleaning_and_compact_months(spark):
+    from desklake.functions.text import clean_headers, month_from_yyyymm
+    df = spark.createDataFrame([(1.0, 202403), (2.0, 202413)], "`Hedge_Qty_-_Current` double, m int")
+    out = clean_headers(df)
+    assert out.columns == ["Hedge_Qty_Current", "m"]
+    assert [r[0] for r in out.select(month_from_yyyymm("m")).collect()] == [dt.date(2024, 3, 1), None]
