@@ -461,3 +461,44 @@ FROM physical_exposure"""
 
 #: Stacked paper and physical rows computed in SQL.
 UNION_SOURCES_SQL = union_sources_sql()
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ------------------
+
+def _multi_unit_delta_sql() -> str:
+    from desklake.plans.risk import RISK_SUMMARY_TYPED_SQL
+    joins, cols = [], []
+    for name, unit in units.DELTA_UNITS.items():
+        joins.append(f"""LEFT JOIN r AS {name} ON {name}.from_unit = t.uom AND {name}.to_unit = '{unit}'
+  AND t.analysis_date IS NOT NULL AND ({name}.start_date IS NULL OR {name}.start_date <= t.analysis_date)
+  AND ({name}.end_date IS NULL OR t.analysis_date <= {name}.end_date)""")
+        rate = f"CASE WHEN t.uom = '{unit}' THEN 1.0 ELSE {name}.conversion END"
+        value = f"round(t.mr_delta * {rate})"
+        if name == "bbl":
+            cols.append(f"coalesce({value}, 0.0) AS mr_delta_{name}")
+        else:
+            cols.append(f"CASE WHEN t.risk_factor_name = 'API2' THEN 0.0 ELSE {value} END AS mr_delta_{name}")
+    return f"""
+WITH t AS ({RISK_SUMMARY_TYPED_SQL}),
+r AS (SELECT DISTINCT from_unit, to_unit, conversion, start_date, end_date FROM unit_conversions)
+SELECT t.source_file, t.line_number, t.uom, t.risk_factor_name, t.mr_delta, {", ".join(cols)}
+FROM t {" ".join(joins)}"""
+
+
+#: Multi-unit delta (rounded, coal at 0, BBL 0 when missing) computed in SQL.
+MULTI_UNIT_DELTA_SQL = _multi_unit_delta_sql()
+
+
+def _conformed_unit_sql() -> str:
+    from desklake.plans.risk import RISK_SUMMARY_TYPED_SQL
+    cases = " ".join(f"WHEN unit_type = '{k}' THEN '{v}'" for k, v in units.STANDARD_UNITS.items())
+    return f"""
+WITH t AS ({RISK_SUMMARY_TYPED_SQL}),
+c AS (SELECT DISTINCT from_unit, CASE {cases} END AS conformed FROM unit_conversions
+      WHERE CASE {cases} END IS NOT NULL)
+SELECT t.source_file, t.line_number, t.business_unit, t.uom, coalesce(c.conformed, t.uom) AS conformed_uom
+FROM t LEFT JOIN c ON c.from_unit = t.uom"""
+
+
+#: Conformed unit of each risk row (LNG family, standard unit by unit type) computed in SQL.
+CONFORMED_UNIT_SQL = _conformed_unit_sql()

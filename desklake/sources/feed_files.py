@@ -203,17 +203,19 @@ def _common(a: str, b: str) -> str:
 def infer_union(records: DataFrame) -> DataFrame:
     """Union drifting files with each column's type inferred per file (empty cells ignored) and
     reconciled across files: integers widen to bigint and double, dates to timestamps, anything
-    else mixed to string. Only the per-(file, column) type summary reaches the driver."""
+    else mixed to string. Only the set of file types per column reaches the driver."""
     good = good_records(records)
     cells = good.select("path", F.posexplode("header").alias("i", "name"), "cells").select(
         "path", "name", F.element_at("cells", (F.col("i") + 1).cast("int")).alias("v"))
-    per_file = (cells.where(F.col("v") != "").groupBy("path", "name")
-                .agg(F.max(_cell_type(F.col("v"))).alias("t")).collect())
+    per_file = cells.where(F.col("v") != "").groupBy("path", "name").agg(F.max(_cell_type(F.col("v"))).alias("t"))
+    # One row per column (a set of at most seven type codes) reaches the driver, however many files.
+    per_column = per_file.groupBy("name").agg(F.collect_set("t").alias("types")).collect()
     names = header_union(records)
     common: dict[str, str] = {}
-    for r in per_file:
-        t = _TYPE_ORDER[r.t]
-        common[r.name] = t if r.name not in common else _common(common[r.name], t)
+    for r in per_column:
+        for code in r.types:
+            t = _TYPE_ORDER[code]
+            common[r.name] = t if r.name not in common else _common(common[r.name], t)
 
     def typed(name: str) -> Column:
         v = F.trim(cell(name, F.lit(None).cast("string")))

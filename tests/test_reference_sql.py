@@ -51,6 +51,8 @@ CASES = {
     "per_lookup_status": (physical.per_lookup_status, physical.PER_LOOKUP_STATUS_SQL),
     "conversion_matrix": (physical.conversion_matrix, physical.CONVERSION_MATRIX_SQL),
     "union_sources": (exposure.union_sources, exposure.UNION_SOURCES_SQL),
+    "multi_unit_delta": (exposure.multi_unit_delta, exposure.MULTI_UNIT_DELTA_SQL),
+    "conformed_unit": (exposure.conformed_unit, exposure.CONFORMED_UNIT_SQL),
     "ingestion_tracker": (monitoring.ingestion_tracker, monitoring.INGESTION_TRACKER_SQL),
     "restatement_detect": (monitoring.restatement_detect, monitoring.RESTATEMENT_DETECT_SQL),
     "restatement_report": (monitoring.restatement_report, monitoring.RESTATEMENT_REPORT_SQL),
