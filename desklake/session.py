@@ -19,12 +19,27 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "desklake", **conf: str) -> SparkSession:
-    """Create or reuse a session with the recommended settings; ``conf`` overrides them."""
+#: Additional settings for a large cluster reading tens of terabytes: 256 MB scan splits and shuffle
+#: partitions (adaptive execution coalesces the 4,000 initial partitions of small stages), skew
+#: splitting from 512 MB, and lookups broadcast up to 64 MB of file size.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
+def build_session(master: str | None = None, app_name: str = "desklake", cluster: bool = False,
+                  **conf: str) -> SparkSession:
+    """Create or reuse a session with the recommended settings (plus ``CLUSTER_CONF`` when
+    ``cluster``); ``conf`` overrides them."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
+    for key, value in {**RECOMMENDED_CONF, **(CLUSTER_CONF if cluster else {}), **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
