@@ -13,6 +13,7 @@ from desklake.operators.contracts import parse_text
 from desklake.operators.contracts import select_by_version as keep_fields_of_version
 from desklake.schemas import DEAL_CHANGES, FORWARD_CURVES, TRADE_LISTING
 from desklake.sources import feed_files as ff
+from desklake.sources.listing import NEW, load_plan
 from desklake.sources.tables import read_table
 
 DEAL_FEED, LISTING_FEED, CURVE_FEED = "deal_changes", "trade_listing", "forward_curves"
@@ -64,13 +65,18 @@ def deal_changes_typed(spark: SparkSession, base: str) -> DataFrame:
     return deal_changes_typed_of(feed_records(spark, base, DEAL_FEED))
 
 
-def load_deal_changes(files: DataFrame, typed_path: str, error_path: str, header_path: str) -> bool:
+def load_deal_changes(files: DataFrame, typed_path: str, error_path: str, header_path: str,
+                      previous_listing: DataFrame | None = None) -> bool:
     """The ingest job: append typed records, write the error log, replace the header log.
 
-    The files are parsed once (persisted) and feed all three outputs. Nothing is written when
-    there are no files. Returns whether anything was written.
+    With ``previous_listing`` (path, size, modified of the files already loaded) only files new
+    since then are processed. The files are parsed once (persisted) and feed all three outputs.
+    Nothing is written when there are no (new) files. Returns whether anything was written.
     """
     files = ff.in_folder(files, DEAL_FEED)
+    if previous_listing is not None:
+        new = load_plan(files.select("path", "size", "modified"), previous_listing).where(F.col("status") == NEW)
+        files = files.join(new.select("path"), "path", "left_semi")
     if files.isEmpty():
         return False
     records = ff.tokenize(files).persist(StorageLevel.MEMORY_AND_DISK)

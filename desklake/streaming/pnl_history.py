@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from desklake.operators.history import STAMP, with_stamp, write_partitions
+from desklake.operators.history import STAMP, by_partition, with_stamp, write_partitions
 from desklake.operators.runs import latest_run
 
 DATE, RUN = "reval_date", "run_datetime"
@@ -23,7 +23,7 @@ DATE, RUN = "reval_date", "run_datetime"
 def merge_batch(batch: DataFrame, batch_id: int, typed_path: str, history_path: str) -> None:
     spark = batch.sparkSession
     rows = batch.where(F.col(DATE).isNotNull() & F.col(RUN).isNotNull())
-    (rows.write.mode("overwrite").partitionBy(DATE).parquet(f"{typed_path}/batch={batch_id}"))
+    by_partition(rows, [DATE]).write.mode("overwrite").partitionBy(DATE).parquet(f"{typed_path}/batch={batch_id}")
     # The dates one increment touches are bounded by the calendar, so they are listed on the
     # driver and turned into a partition filter: only those dates of the received runs are read.
     touched = [r[0] for r in rows.select(DATE).distinct().collect()]

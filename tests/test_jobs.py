@@ -35,3 +35,19 @@ def test_exposure_history_jobs(spark, data_dir, tmp_path):
     combined = spark.read.parquet(paths["combined"])
     assert spark.read.parquet(paths["combined_history"]).count() == combined.count()
     assert spark.read.parquet(paths["limits_history"]).count() > 0
+
+
+def test_ingest_jobs_write_nothing_without_new_input(spark, data_dir, tmp_path):
+    from desklake.plans import feeds, risk
+    files = spark.read.parquet(f"{data_dir}/sf0.001/feed_files.parquet")
+    out = str(tmp_path)
+    assert feeds.load_deal_changes(files, f"{out}/typed", f"{out}/errors", f"{out}/headers")
+    first = spark.read.parquet(f"{out}/typed").count()
+    assert first == feeds.deal_changes_typed(spark, f"{data_dir}/sf0.001").count()
+    listing = files.select("path", "size", "modified")
+    assert not feeds.load_deal_changes(files, f"{out}/typed", f"{out}/errors", f"{out}/headers", previous_listing=listing)
+    assert spark.read.parquet(f"{out}/typed").count() == first
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/risk_summary_raw.parquet")
+    assert risk.append_risk_summary_typed(raw, f"{out}/risk_typed")
+    assert not risk.append_risk_summary_typed(raw.limit(0), f"{out}/risk_typed")
+    assert spark.read.parquet(f"{out}/risk_typed").count() == raw.count()
