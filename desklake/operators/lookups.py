@@ -142,7 +142,8 @@ def missing_rates(with_rate: DataFrame, from_col: str, to_col: str, rate_col: st
     pairs = (with_rate.where(F.col(rate_col).isNull())
              .select(F.col(from_col).alias("from_unit"), F.col(to_col).alias("to_unit")).distinct())
     if strict:
-        found = pairs.limit(1000).collect()
+        # Distinct unit pairs are bounded by the unit vocabulary, so they are listed in full.
+        found = pairs.collect()
         if found:
             listed = ", ".join(f"{r.from_unit} -> {r.to_unit}" for r in found)
             raise ValueError(f"no conversion rate for unit pairs: {listed}")

@@ -49,5 +49,5 @@ def test_ingest_jobs_write_nothing_without_new_input(spark, data_dir, tmp_path):
     assert spark.read.parquet(f"{out}/typed").count() == first
     raw = spark.read.parquet(f"{data_dir}/sf0.001/risk_summary_raw.parquet")
     assert risk.append_risk_summary_typed(raw, f"{out}/risk_typed")
-    assert not risk.append_risk_summary_typed(raw.limit(0), f"{out}/risk_typed")
+    assert not risk.append_risk_summary_typed(raw.where("false"), f"{out}/risk_typed")
     assert spark.read.parquet(f"{out}/risk_typed").count() == raw.count()
