@@ -22,7 +22,7 @@ def load_plan(current: DataFrame, previous: DataFrame) -> DataFrame:
               .when(F.col("c_size").eqNullSafe(F.col("p_size")) & F.col("c_mod").eqNullSafe(F.col("p_mod")), F.lit(UNCHANGED))
               .otherwise(F.lit(CHANGED)))
     planned = both.select("path", status.alias("status"))
-    full = planned.where(F.col("status").isin(CHANGED, REMOVED)).select(F.lit(1).alias("x")).limit(1)
+    full = planned.where(F.col("status").isin(CHANGED, REMOVED)).select(F.lit(1).alias("x"))
     mode = F.when(full.exists(), F.lit(FULL)).otherwise(F.lit(APPEND))
     return planned.withColumn("mode", mode)
 
