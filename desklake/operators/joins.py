@@ -14,13 +14,15 @@ BROADCAST_MAX_ROWS = 2_000_000
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Return ``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The count is one small job; the side is cached so the join does not compute it again. Above
-    the bound the planner falls back to a shuffle join, where adaptive execution splits skewed keys.
+    The count is one small job; a side within the bound stays cached so the join does not compute
+    it again. Above the bound it is released and the planner falls back to a shuffle join, where
+    adaptive execution splits skewed keys.
     """
     cached = df.cache()
     if cached.count() <= max_rows:
         return F.broadcast(cached)
-    return cached
+    cached.unpersist()
+    return df
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str], right_keys: list[str] | None = None) -> Column:

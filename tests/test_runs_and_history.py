@@ -151,3 +151,14 @@ def test_stored_merge_by_source_in_date_partitions(spark, tmp_path):
         ("2020-01-01", "gas", 2), ("2020-01-01", "power", 2), ("2020-01-02", "gas", 1), ("2020-01-02", "power", 2)]
     assert {d for d in os.listdir(path) if d.startswith("valuation_date=")} == {"valuation_date=2020-01-01",
                                                                               "valuation_date=2020-01-02"}
+
+
+def test_sized_broadcast_respects_the_bound(spark):
+    from desklake.operators.joins import sized_broadcast
+    small = spark.range(10)
+    big = spark.range(100)
+    joined_small = spark.range(1000).join(sized_broadcast(small, max_rows=50), "id")
+    joined_big = spark.range(1000).join(sized_broadcast(big, max_rows=50), "id")
+    plan_small = joined_small._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan_small
+    assert joined_big.count() == 100 and not big.is_cached
