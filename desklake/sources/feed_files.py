@@ -5,6 +5,10 @@ Only the tokenising is Python: one ``mapInPandas`` task parses each file's bytes
 row per record with its cells and the file's header. Spark partitions the work by file, and every
 later step -- lineage, error and header logs, alignment by header name, drift unions and typing --
 is a native column expression over those rows, so nothing funnels through the driver.
+
+Memory per task stays bounded: Arrow hands the tokenizer batches of at most
+``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by default) of file content, or one larger
+file on its own, and records are emitted in chunks of ``_ROWS_PER_CHUNK``.
 """
 
 from __future__ import annotations
