@@ -1,6 +1,5 @@
 """Incremental jobs: increments, restarts and out-of-order runs give the one-shot result."""
 
-
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
