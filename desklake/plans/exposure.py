@@ -322,9 +322,16 @@ def exposure_monthly_conformed_of(spark: SparkSession, base: str) -> DataFrame:
     return monthly_conformed(monthly, read_table(spark, base, "unit_conversions"), read_table(spark, base, "counterparties"))
 
 
+MONTHLY_CONFORMED_COLUMNS = [
+    "analysis_date", "business_unit", "portfolio", "internal_bu", "currency_id", "instrument_type", "toolset",
+    "projection_index", "uom", "risk_factor_name", "grid_point_start_date", "grid_point_end_date", "bucket_start_date",
+    "bucket_end_date", "days", "mr_delta", "mr_gamma", "mr_vega", "mr_theta", "market_value", "legal_entity_name",
+    "mr_delta_uom", "mr_delta_therms", "mr_delta_mwh", "mr_delta_mmbtu", "mr_delta_bbl", "mr_delta_eur", "mr_delta_gbp"]
+
+
 def exposure_monthly_conformed(spark: SparkSession, base: str) -> DataFrame:
     """Monthly exposure with legal entity and deltas in energy units and currencies."""
-    return exposure_monthly_conformed_of(spark, base)
+    return exposure_monthly_conformed_of(spark, base).select(*MONTHLY_CONFORMED_COLUMNS)
 
 
 def _book_columns(book: Column | str) -> dict[str, Column]:
@@ -502,3 +509,32 @@ FROM t LEFT JOIN c ON c.from_unit = t.uom"""
 
 #: Conformed unit of each risk row (LNG family, standard unit by unit type) computed in SQL.
 CONFORMED_UNIT_SQL = _conformed_unit_sql()
+
+
+def _monthly_conformed_sql() -> str:
+    from desklake.plans.risk import EXPOSURE_MONTHLY_SQL
+    joins, cols = [], []
+    for name, unit in units.DELTA_UNITS.items():
+        joins.append(f"""LEFT JOIN r AS {name} ON {name}.from_unit = m.uom AND {name}.to_unit = '{unit}'
+  AND m.analysis_date IS NOT NULL AND ({name}.start_date IS NULL OR {name}.start_date <= m.analysis_date)
+  AND ({name}.end_date IS NULL OR m.analysis_date <= {name}.end_date)""")
+        rate = f"CASE WHEN m.uom = '{unit}' THEN 1.0 ELSE {name}.conversion END"
+        cols.append(f"CASE WHEN m.uom IS NOT NULL AND ({rate}) IS NULL THEN 0.0 ELSE m.mr_delta * ({rate}) END "
+                    f"AS mr_delta_{name}")
+    fx = "m.uom = 'Currency' AND m.risk_factor_name = 'FX_{c}'"
+    return f"""
+WITH m AS ({EXPOSURE_MONTHLY_SQL}),
+r AS (SELECT DISTINCT from_unit, to_unit, conversion, start_date, end_date FROM unit_conversions)
+SELECT m.*, le.long_name AS legal_entity_name,
+       CASE WHEN {fx.format(c='EUR')} THEN 'EUR' WHEN {fx.format(c='GBP')} THEN 'GBP' ELSE m.uom END AS mr_delta_uom,
+       {", ".join(cols)},
+       CASE WHEN {fx.format(c='EUR')} THEN m.mr_delta ELSE 0.0 END AS mr_delta_eur,
+       CASE WHEN {fx.format(c='GBP')} THEN m.mr_delta ELSE 0.0 END AS mr_delta_gbp
+FROM m
+LEFT JOIN counterparties le ON le.short_name = m.internal_bu AND m.analysis_date IS NOT NULL
+ AND (le.start_date IS NULL OR le.start_date <= m.analysis_date) AND (le.end_date IS NULL OR m.analysis_date <= le.end_date)
+{" ".join(joins)}"""
+
+
+#: Monthly exposure with legal entity and unrounded deltas per unit and currency, in SQL.
+EXPOSURE_MONTHLY_CONFORMED_SQL = _monthly_conformed_sql()

@@ -53,6 +53,7 @@ CASES = {
     "union_sources": (exposure.union_sources, exposure.UNION_SOURCES_SQL),
     "multi_unit_delta": (exposure.multi_unit_delta, exposure.MULTI_UNIT_DELTA_SQL),
     "conformed_unit": (exposure.conformed_unit, exposure.CONFORMED_UNIT_SQL),
+    "exposure_monthly_conformed": (exposure.exposure_monthly_conformed, exposure.EXPOSURE_MONTHLY_CONFORMED_SQL),
     "ingestion_tracker": (monitoring.ingestion_tracker, monitoring.INGESTION_TRACKER_SQL),
     "restatement_detect": (monitoring.restatement_detect, monitoring.RESTATEMENT_DETECT_SQL),
     "restatement_report": (monitoring.restatement_report, monitoring.RESTATEMENT_REPORT_SQL),
