@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from desklake.operators import history, runs
 from desklake.plans import feeds, pnl, risk
+from desklake.schemas import FORWARD_CURVES
+from desklake.sources import feed_files
 from desklake.sources.tables import read_table
 
 
@@ -66,7 +68,7 @@ def forward_curves_job(spark: SparkSession, base: str, out: str, loaded_at: dt.d
     """Rebuild the typed curve table from all files, then merge the latest runs into the curve
     history by valuation date."""
     records = feeds.feed_records(spark, base, feeds.CURVE_FEED)
-    typed = feeds.ff.type_aligned(feeds.ff.drift_union(records), feeds.FORWARD_CURVES.upto(1))
+    typed = feed_files.type_aligned(feed_files.drift_union(records), FORWARD_CURVES.upto(1))
     path = _replace(typed, f"{out}/forward_curves_typed")
     history.store_merge(spark.read.parquet(path), f"{out}/forward_curves_history", ["valuation_date"],
                         "run_datetime", loaded_at)
