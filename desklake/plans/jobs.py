@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desklake.operators import history, runs
 from desklake.plans import feeds, pnl, risk
 from desklake.schemas import FORWARD_CURVES
 from desklake.sources import feed_files
+from desklake.session import new_job_dir
 from desklake.sources.tables import read_table
 
 
@@ -102,3 +103,29 @@ def limits_history_job(spark: SparkSession, base: str, out: str, loaded_at: dt.d
                         partition_keys=["valuation_date"])
     return {"combined": combined, "combined_history": f"{out}/exposure_combined_history",
             "limits_history": f"{out}/exposure_for_limits_history"}
+
+
+#: Load time stamped on the sample history jobs below.
+SAMPLE_LOADED_AT = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def _read_history(spark: SparkSession, path: str):
+    return history.read_history(spark, path)
+
+
+def deal_pnl_history(spark: SparkSession, base: str) -> DataFrame:
+    """Transformed deal P&L merged into a fresh deal history by valuation date; returns the history."""
+    paths = deal_pnl_job(spark, base, new_job_dir(spark, "deal_pnl_history"), SAMPLE_LOADED_AT)
+    return _read_history(spark, paths["history"])
+
+
+def forward_curves_history(spark: SparkSession, base: str) -> DataFrame:
+    """Typed forward curves rebuilt from all files and merged into a fresh curve history."""
+    paths = forward_curves_job(spark, base, new_job_dir(spark, "forward_curves_history"), SAMPLE_LOADED_AT)
+    return _read_history(spark, paths["history"])
+
+
+def exposure_for_limits_history(spark: SparkSession, base: str) -> DataFrame:
+    """Limits exposure merged into a fresh history by valuation date and source."""
+    paths = limits_history_job(spark, base, new_job_dir(spark, "exposure_for_limits_history"), SAMPLE_LOADED_AT)
+    return _read_history(spark, paths["limits_history"])
