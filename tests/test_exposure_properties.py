@@ -62,3 +62,19 @@ def test_summary_matches_pandas(spark, base):
     assert math.isclose(got.mr_delta_therms.sum(), want.mr_delta_therms.sum(), rel_tol=1e-9, abs_tol=1e-6)
     dates = list(got.valuation_date)
     assert dates == sorted(dates, reverse=True)
+
+
+def test_monthly_spread_conserves_grid_totals(spark, base):
+    from desklake.plans import risk
+    keys = risk.GRID_KEYS
+    totals = risk.grid_point_totals(spark, base).where(
+        F.col("grid_point_start_date") <= F.col("grid_point_end_date"))
+    monthly = risk.exposure_monthly(spark, base).groupBy(*keys).agg(F.sum("mr_delta").alias("spread"),
+                                                                   F.count("*").alias("months"))
+    joined = totals.join(monthly, [totals[k].eqNullSafe(monthly[k]) for k in keys], "left").collect()
+    assert len(joined) == totals.count()
+    for r in joined:
+        if r.mr_delta is None:
+            assert r.spread is None
+        else:
+            assert abs(r.spread - r.mr_delta) <= 1e-6 * r.months
