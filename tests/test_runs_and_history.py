@@ -162,3 +162,20 @@ def test_sized_broadcast_respects_the_bound(spark):
     plan_small = joined_small._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan_small
     assert joined_big.count() == 100 and not big.is_cached
+
+
+def test_stored_merge_equals_pure_merge_on_the_feed(spark, data_dir, tmp_path):
+    pnl = spark.read.parquet(f"{data_dir}/sf0.01/pnl_portfolio.parquet").select(
+        "run_datetime", "reval_date", "portfolio", "dtd_usd_and_adj")
+    cut = F.lit(ts(2023, 2, 15)).cast("timestamp")
+    old, new = pnl.where(F.col("run_datetime") < cut), pnl.where(F.col("run_datetime") >= cut)
+    path = str(tmp_path / "pnl_history")
+    history.store_rebuild(old, path, ["reval_date"], "run_datetime", ts(2023, 2, 15))
+    for _ in range(2):
+        history.store_merge(new, path, ["reval_date"], "run_datetime", ts(2023, 3, 31))
+    stored = history.read_history(spark, path, history.with_stamp(new.schema))
+    pure = history.merge_history(history.rebuild_history(old, ["reval_date"], "run_datetime", ts(2023, 2, 15)),
+                                 new, ["reval_date"], "run_datetime", ts(2023, 3, 31))
+    cols = ["run_datetime", "reval_date", "portfolio", "dtd_usd_and_adj", "hist_datetime"]
+    assert stored.count() == pure.count()
+    assert stored.select(cols).exceptAll(pure.select(cols)).count() == 0
