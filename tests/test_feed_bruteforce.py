@@ -74,3 +74,35 @@ def test_drift_union_matches_brute_force(spark, data_dir):
 
 def _sort_key(row):
     return tuple((v is not None, "" if v is None else str(v)) for v in row)
+
+
+def _parse(fmt, text):
+    import datetime as dt
+    try:
+        return dt.datetime.strptime(text, fmt)
+    except (TypeError, ValueError):
+        return None
+
+
+def test_trade_listing_typing_matches_strptime(spark, data_dir):
+    import datetime as dt
+    files = {p: r for p, r in _files(data_dir).items() if r and "/trade_listing/" in p}
+    want = []
+    for path, recs in files.items():
+        head = recs[0]
+        for i, cells in enumerate(recs[1:], start=1):
+            if len(cells) < len(head):
+                continue
+            get = dict(zip(head, cells)).get
+            run = _parse("%d/%m/%Y %I:%M:%S %p", get("Run_Datetime", ""))
+            val = _parse("%d/%m/%Y", get("Valuation_Date", ""))
+            trade = _parse("%d-%b-%Y", get("Trade_Date", ""))
+            qty = get("Quantity", "").replace(",", "")
+            want.append((path, i, run, val.date() if val else None, trade.date() if trade else None,
+                         int(qty) if qty.lstrip("-").isdigit() else None, get("Trader", "").lower()))
+    got = []
+    for r in feeds.parse_dirty_fields(spark, f"{data_dir}/sf0.01").collect():
+        run = r.run_datetime.replace(tzinfo=None) if r.run_datetime and r.run_datetime.tzinfo else r.run_datetime
+        got.append((r.path, r.record_number, run, r.valuation_date, r.trade_date, r.quantity, r.trader))
+    assert sorted(map(_sort_key, got)) == sorted(map(_sort_key, want))
+    assert any(w[3] is None for w in want) and all(isinstance(w[2], dt.datetime) for w in want if w[2])
