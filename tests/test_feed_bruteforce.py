@@ -106,3 +106,30 @@ def test_trade_listing_typing_matches_strptime(spark, data_dir):
         got.append((r.path, r.record_number, run, r.valuation_date, r.trade_date, r.quantity, r.trader))
     assert sorted(map(_sort_key, got)) == sorted(map(_sort_key, want))
     assert any(w[3] is None for w in want) and all(isinstance(w[2], dt.datetime) for w in want if w[2])
+
+
+def _num(text, kind):
+    t = text.replace(",", "") if kind is float else text
+    try:
+        return kind(t) if t.strip() == t and t else None
+    except ValueError:
+        return None
+
+
+def test_deal_changes_typing_matches_python(spark, data_dir):
+    files = {p: r for p, r in _files(data_dir).items() if r and "/deal_changes/" in p}
+    want = []
+    for path, recs in files.items():
+        head = recs[0]
+        for cells in recs[1:]:
+            if len(cells) < len(head):
+                continue
+            row = dict(zip(head, cells))
+            run = _parse("%Y-%m-%d %H:%M:%S", row.get("Run_Datetime", ""))
+            reval = _parse("%Y-%m-%d", row.get("Reval_Date", ""))
+            want.append((run, reval.date() if reval else None, _num(row.get("Deal_Number", ""), int),
+                         _num(row.get("Version", ""), int), _num(row.get("Notional", ""), float),
+                         row.get("Comment", "")))
+    got = [(r.run_datetime.replace(tzinfo=None) if r.run_datetime else None, r.reval_date, r.deal_number, r.version,
+            r.notional, r.comment) for r in feeds.deal_changes_typed(spark, f"{data_dir}/sf0.01").collect()]
+    assert sorted(map(_sort_key, got)) == sorted(map(_sort_key, want))
