@@ -133,3 +133,24 @@ def test_deal_changes_typing_matches_python(spark, data_dir):
     got = [(r.run_datetime.replace(tzinfo=None) if r.run_datetime else None, r.reval_date, r.deal_number, r.version,
             r.notional, r.comment) for r in feeds.deal_changes_typed(spark, f"{data_dir}/sf0.01").collect()]
     assert sorted(map(_sort_key, got)) == sorted(map(_sort_key, want))
+
+
+def test_forward_curves_latest_run_matches_python(spark, data_dir):
+    files = {p: r for p, r in _files(data_dir).items() if r and "/forward_curves/" in p}
+    rows = []
+    for recs in files.values():
+        head = recs[0]
+        for cells in recs[1:]:
+            if len(cells) >= len(head):
+                row = dict(zip(head, cells))
+                run = _parse("%Y-%m-%d %H:%M:%S", row.get("Run_Datetime", ""))
+                val = _parse("%Y-%m-%d", row.get("Valuation_Date", ""))
+                rows.append((run, val.date() if val else None, row.get("Source_Index_Name"), _num(row.get("Price", ""), float)))
+    latest = {}
+    for run, val, _, _ in rows:
+        if run is not None:
+            latest[val] = max(latest.get(val, run), run)
+    want = [r for r in rows if r[0] is not None and r[0] == latest.get(r[1])]
+    got = [(r.run_datetime.replace(tzinfo=None), r.valuation_date, r.source_index_name, r.price)
+           for r in feeds.forward_curves(spark, f"{data_dir}/sf0.01").collect()]
+    assert sorted(map(_sort_key, got)) == sorted(map(_sort_key, want))
