@@ -78,3 +78,13 @@ def test_monthly_spread_conserves_grid_totals(spark, base):
             assert r.spread is None
         else:
             assert abs(r.spread - r.mr_delta) <= 1e-6 * r.months
+
+
+def test_physical_curve_layout_marks_unmapped_curves(spark, base):
+    curves = spark.read.parquet(f"{base}/curve_map.parquet").where(F.col("instrument_type").isNull())
+    mapped = {r.source_curve_name for r in curves.select("source_curve_name").collect()}
+    out = exposure.curve_exposure_physical(spark, base).select("source_curve_name", "reporting_curve_name").collect()
+    assert out and all(r.reporting_curve_name is not None for r in out)
+    for r in out:
+        if r.source_curve_name not in mapped:
+            assert r.reporting_curve_name == exposure.UNMAPPED_CURVE
