@@ -262,7 +262,8 @@ def for_limits(combined: DataFrame, params: DataFrame) -> DataFrame:
 
 
 def exposure_for_limits(spark: SparkSession, base: str) -> DataFrame:
-    """Combined exposure after the limit rules."""
+    """Paper and physical exposure combined, after the limit rules. Gas and power rows join the
+    same rules through ``for_limits`` on a combination that includes them."""
     return for_limits(exposure_combined(spark, base), read_table(spark, base, "limit_parameters"))
 
 
