@@ -55,12 +55,16 @@ def _terms(phrases: DataFrame) -> DataFrame:
 
 def index_postings(corpus: DataFrame, terms: DataFrame, reach: int = 0) -> DataFrame:
     """Postings ``word, doc_id, position`` of the corpus (see ``normalised``) for the distinct ``word``
-    values of ``terms``. With ``reach``, a posting carries the words up to that far ``around`` it."""
+    values of ``terms``. Postings of a phrase's rarest word (``rank`` 0) also carry the words up to
+    ``reach`` places ``around`` them."""
     words = corpus.where("n_words > 0").select("doc_id", F.split("body", " ").alias("words"))
     places = words.select("doc_id", "words", F.posexplode("words").alias("position", "word"))
+    if not reach:
+        return places.join(terms.select("word").distinct(), "word").select("word", "doc_id", "position")
     first = F.greatest(F.col("position") - reach, F.lit(0))
-    around = [first.alias("first"), F.slice("words", first + 1, 2 * reach + 1).alias("around")] if reach else []
-    return places.join(terms.select("word").distinct(), "word").select("word", "doc_id", "position", *around)
+    sought = terms.groupBy("word").agg((F.min("rank") == 0).alias("leads"))
+    return places.join(sought, "word").select("word", "doc_id", "position", first.alias("first"),
+                                              F.when(F.col("leads"), F.slice("words", first + 1, 2 * reach + 1)).alias("around"))
 
 
 def rarest_terms(phrases: DataFrame, corpus: DataFrame, anchors: int = ANCHORS) -> DataFrame:
@@ -83,14 +87,15 @@ def find_phrases(corpus: DataFrame, phrases: DataFrame, tables: Stored, window:
     """
     chosen = tables.keep(rarest_terms(phrases, corpus, anchors))
     postings = tables.keep(index_postings(corpus, chosen, window - 1 + slop))
-    start = F.col("position") - F.col("offset")
-    found = postings.join(chosen.where("rank = 0"), "word").select("phrase", "doc_id", start.alias("start"), "first", "around")
-    rest = postings.select("word", "doc_id", "position").join(chosen.where("rank > 0"), "word")
+    found = (postings.where("around IS NOT NULL").join(chosen.where("rank = 0"), "word")
+             .select("phrase", "doc_id", (F.col("position") - F.col("offset")).alias("start"), "first", "around"))
+    places = postings.select("word", "doc_id", "position")
     for rank in range(1, anchors):
-        near = rest.where(F.col("rank") == rank).select("phrase", "doc_id", F.explode(F.sequence(start - slop, start + slop)).alias("start"))
-        single = chosen.groupBy("phrase").agg(F.max("rank").alias("last")).where(F.col("last") < rank)
-        found = (found.join(near, ["phrase", "doc_id", "start"], "left_semi")
-                 .unionByName(found.join(single, "phrase", "left_semi")))
+        other = chosen.where(F.col("rank") == rank).select("phrase", "word", "offset")
+        at = F.col("start") + F.col("offset")
+        wanted = found.join(other, "phrase", "left").withColumn("position", F.explode_outer(F.sequence(at - slop, at + slop)))
+        found = (wanted.where("word IS NOT NULL").join(places, ["word", "doc_id", "position"], "left_semi")
+                 .unionByName(wanted.where("word IS NULL")).drop("word", "offset", "position"))
     sought = found.join(phrases.select("phrase", F.col("words").alias("sought")), "phrase")
     at = F.col("start") - F.col("first") + 1
     if slop:
