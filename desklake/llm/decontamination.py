@@ -140,3 +140,10 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
                           Stored(spark, "decontamination"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def without_leaks(documents: DataFrame, items: DataFrame, tables: Stored, window: int = WINDOW) -> DataFrame:
+    """The rows of ``documents`` without a benchmark passage, columns unchanged. Only the identifiers of the
+    others are joined."""
+    leaks = contamination(documents, items, tables, window).where("contaminated").select("doc_id")
+    return documents.join(leaks, "doc_id", "left_anti").select(documents.columns)

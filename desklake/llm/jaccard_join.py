@@ -242,3 +242,9 @@ def near_duplicates(documents: DataFrame, tables: Stored, size: int = SHINGLE, p
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Component of near-duplicates of every document."""
     return near_duplicates(read_table(spark, folder, "documents"), Stored(spark, "jaccard_join"))
+
+
+def without_near_duplicates(documents: DataFrame, tables: Stored, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """The rows of ``documents`` whose identifier is the smallest of its component, columns unchanged."""
+    groups = near_duplicates(documents, tables, size, percent)
+    return documents.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(documents.columns)

@@ -41,11 +41,17 @@ _POWERS, _INVERSES = _powers(_BASE, CHUNK * 2), _powers(_BASE_INVERSE, CHUNK * 2
 def word_numbers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Numbers of all words of a string column, and the offsets of each text's words (one more than
     texts). NULL texts have no words."""
+    return word_spans(texts)[:2]
+
+
+def word_spans(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """As ``word_numbers``, and the bytes of all texts in lower case with each word's start and end."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     if not len(texts):
-        return np.empty(0, np.uint64), np.zeros(1, np.int64)
+        none = np.empty(0, np.int64)
+        return np.empty(0, np.uint64), np.zeros(1, np.int64), np.empty(0, np.uint8), none, none
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
@@ -69,7 +75,7 @@ def word_numbers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         a, b = starts[first:last] - lo, ends[first:last] - lo
         numbers[first:last] = (sums[b] - sums[a]) * inverses[a] + (b - a).astype(np.uint64)
         first = last
-    return mix(numbers), np.searchsorted(starts, offsets).astype(np.int64)
+    return mix(numbers), np.searchsorted(starts, offsets).astype(np.int64), _LOWER[data], starts, ends
 
 
 def each_text(texts: pa.Array) -> Iterator[np.ndarray]:
