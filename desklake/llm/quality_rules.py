@@ -130,4 +130,5 @@ def keep_good(documents: DataFrame, rules: list[Rule] | None = None) -> DataFram
     """The rows of ``documents`` that the rules keep, columns unchanged; judged in place, row by row."""
     row = F.struct(*[F.col(c) for c in documents.columns]).alias("row")
     judged = judge(documents.select(row, F.col("text")), rules, id_col="row")
-    return judged.where("kept").select("row.*")
+    # A filter would be pushed down and repeat every measure; unpacking the kept rows computes them once.
+    return judged.select(F.inline(F.when(F.col("kept"), F.array("row"))))

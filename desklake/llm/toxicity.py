@@ -28,9 +28,9 @@ from desklake.sources.tables import read_table
 WINDOW, STRIDE = 32, 16
 WORDS, TRIPLES, WIDTH, HIDDEN = 4096, 8192, 8, 8
 #: Labelled texts of each label used for training.
-SAMPLE = 400
+SAMPLE = 800
 THRESHOLD = 0.3
-EPOCHS = (2, 3)
+EPOCHS = (1, 2)
 #: Batches each phase trains on at least, so that few texts are seen more often.
 LEAST_BATCHES = 150
 
@@ -181,7 +181,16 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: tuple[int, int] = EPOCHS,
                     mean[k] += 0.1 * (grad - mean[k])
                     square[k] += 0.01 * (grad * grad - square[k])
                     w[k] -= rate * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-7)
-    w["out_bias"] += np.log(THRESHOLD / (1 - THRESHOLD)) - best_cut(score_texts(w, texts), toxic)
+    return w
+
+
+def fit(texts: pa.Array, toxic: np.ndarray) -> dict[str, np.ndarray]:
+    """Train on three quarters of the texts and set the level of the scores by the others, so that
+    ``THRESHOLD`` separates texts the network hasn't seen."""
+    apart = np.arange(len(toxic)) % 4 == 3
+    w = train(texts.filter(pa.array(~apart)), toxic[~apart])
+    if 0 < toxic[apart].sum() < apart.sum():
+        w["out_bias"] += np.log(THRESHOLD / (1 - THRESHOLD)) - best_cut(score_texts(w, texts.filter(pa.array(apart))), toxic[apart])
     return w
 
 
@@ -215,7 +224,7 @@ def toxicity(documents: DataFrame, labels: DataFrame, held_out: Column, sample:
     toxic = rows["toxic"].to_numpy(np.int64)
     model = None
     if 0 < toxic.sum() < len(toxic):
-        model = train(pa.array(rows["text"], pa.string()), toxic)
+        model = fit(pa.array(rows["text"], pa.string()), toxic)
     sent = documents.sparkSession.sparkContext.broadcast(model)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
