@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from desklake.session import new_job_dir
+
 #: Rows a lookup or key table may hold and still be broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -14,15 +16,14 @@ BROADCAST_MAX_ROWS = 2_000_000
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Return ``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The count is one small job; a side within the bound stays cached so the join does not compute
-    it again. Above the bound it is released and the planner falls back to a shuffle join, where
-    adaptive execution splits skewed keys.
+    The side is written to a fresh folder of the shared location and read back, so it is computed once
+    and never again served to a later query whose sources have grown, as a cached plan would be. Above
+    the bound the planner falls back to a shuffle join, where adaptive execution splits skewed keys.
     """
-    cached = df.cache()
-    if cached.count() <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return df
+    path = new_job_dir(df.sparkSession, "join_keys")
+    df.write.parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str], right_keys: list[str] | None = None) -> Column:

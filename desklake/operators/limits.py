@@ -8,49 +8,45 @@ from pyspark.sql import functions as F
 from desklake.functions import dates
 from desklake.operators import lookups
 
-#: Lagged oil indices: (index, name of its weight parameter, lag in months).
+#: Lagged oil indices: risk factor, name of its weight parameter, lag in months.
 LAG_LEGS = [("JCC", "M1", 1), ("JCC", "M2", 2), ("JLC", "M4", 4), ("JLC", "M5", 5)]
-#: Suffix marking a lagged leg's index and risk factor.
+#: Suffix marking a lagged leg's risk factor.
 LEG_SUFFIX = " - BD"
 
 
-def lagged_index_split(df: DataFrame, params: DataFrame, deltas: list[str], index_col: str = "projection_index",
-                       factor_col: str = "risk_factor_name", date_col: str = "valuation_date",
-                       start_col: str = "bucket_start_date", end_col: str = "bucket_end_date",
+def lagged_index_split(df: DataFrame, params: DataFrame, deltas: list[str], factor_col: str = "risk_factor_name",
+                       date_col: str = "valuation_date", start_col: str = "bucket_start_date", end_col: str = "bucket_end_date",
                        legs: list[tuple[str, str, int]] | None = None) -> DataFrame:
-    """Replace each row on a lagged index by one row per leg.
+    """Replace each row whose risk factor is a lagged index by one row per leg, in one pass over the rows.
 
-    A leg shifts the bucket by its lag (start and end shifted once, end snapped to month end),
-    relabels the bucket, appends the leg suffix to index and risk factor, and scales every delta:
-    0 once the shifted bucket ends on or before the valuation date; inside the current bucket,
-    weight times the weekdays left after the valuation date over the bucket's weekdays; otherwise
-    the weight. Weights are the ``LAG_WEIGHT`` parameters in force (1 when none is).
+    The index averages prices of earlier months, so a leg moves the bucket back by its lag (the end to
+    its month's last day), relabels the bucket and the risk factor, and scales every delta: 0 once the
+    moved bucket ends on or before the valuation date; inside the bucket, weight times the share of the
+    valuation month's weekdays still to come; otherwise the weight. The projection index stays, so hub
+    mirrors still find the legs. Weights are the ``LAG_WEIGHT`` parameters in force (1 when none is).
     """
-    spark = df.sparkSession
-    legs_df = spark.createDataFrame(legs or LAG_LEGS, "__lag_index string, __weight_name string, __lag int")
-    indices = legs_df.select("__lag_index").distinct()
-    others = df.join(F.broadcast(indices), df[index_col] == indices["__lag_index"], "left_anti")
-    lagged = df.join(F.broadcast(legs_df), df[index_col] == legs_df["__lag_index"], "inner")
-    lagged = lookups.parameter_lookup(lagged, params, "LAG_WEIGHT", "__weight_name", date_col, out="__weight")
-    start = F.add_months(F.col(start_col), F.col("__lag"))
-    end = F.last_day(F.add_months(F.col(end_col), F.col("__lag")))
-    lagged = lagged.withColumn(start_col, start).withColumn(end_col, end)
+    none = F.lit(None).cast("struct<weight:string,lag:int>")
+    chosen = F.array(none)
+    by_factor: dict[str, list] = {}
+    for factor, weight, lag in legs or LAG_LEGS:
+        by_factor.setdefault(factor, []).append(F.struct(F.lit(weight).alias("weight"), F.lit(lag).alias("lag")))
+    for factor, own in by_factor.items():
+        chosen = F.when(F.col(factor_col) == factor, F.array(*own)).otherwise(chosen)
+    x = df.withColumn("__leg", F.explode(chosen)).withColumn("__weight_name", F.col("__leg.weight"))
+    x = lookups.parameter_lookup(x, params, "LAG_WEIGHT", "__weight_name", date_col, out="__weight")
+    is_leg, back = F.col("__leg").isNotNull(), -F.coalesce(F.col("__leg.lag"), F.lit(0))
+    x = x.withColumns({start_col: F.when(is_leg, F.add_months(start_col, back)).otherwise(F.col(start_col)),
+                       end_col: F.when(is_leg, F.last_day(F.add_months(end_col, back))).otherwise(F.col(end_col))})
     d, s, e = F.col(date_col), F.col(start_col), F.col(end_col)
-    total = dates.weekday_count(s, e)
-    left = dates.weekday_count(F.date_add(d, 1), e)
+    month_days = dates.weekday_count(F.trunc(d, "month").cast("date"), F.last_day(d))
     factor = (F.when(e <= d, F.lit(0.0))
-              .when((s <= d) & (d < e) & (total > 0), F.col("__weight") * left / total)
+              .when((s <= d) & (d < e), F.col("__weight") * dates.weekday_count(F.date_add(d, 1), F.last_day(d)) / month_days)
               .otherwise(F.col("__weight")))
-    lagged = lagged.withColumn("__factor", factor)
-    lagged = lagged.withColumns({c: F.col(c) * F.col("__factor") for c in deltas})
-    relabel = {index_col: F.concat(F.col(index_col), F.lit(LEG_SUFFIX)),
-               factor_col: F.concat(F.col(factor_col), F.lit(LEG_SUFFIX))}
-    for col, expr in [("bucket_month", dates.month_label(e, " ")), ("bucket_quarter", dates.quarter_label(e)),
-                      ("bucket_season", dates.season_label(e)), ("bucket_year", dates.year_label(e))]:
-        if col in df.columns:
-            relabel[col] = expr
-    lagged = lagged.withColumns(relabel).drop("__lag_index", "__weight_name", "__lag", "__weight", "__factor")
-    return others.unionByName(lagged.select(*df.columns))
+    changed = {c: F.col(c) * factor for c in deltas} | {factor_col: F.concat(F.col(factor_col), F.lit(LEG_SUFFIX))}
+    labels = {"bucket_month": dates.month_label(e, " "), "bucket_quarter": dates.quarter_label(e),
+              "bucket_season": dates.season_label(e), "bucket_year": dates.year_label(e)}
+    changed |= {c: label for c, label in labels.items() if c in df.columns}
+    return x.withColumns({c: F.when(is_leg, v).otherwise(F.col(c)) for c, v in changed.items()}).select(*df.columns)
 
 
 def hub_mirror(df: DataFrame, params: DataFrame, scaled: list[str], parameter_type: str = "HUB_MIRROR",

@@ -217,7 +217,7 @@ def physical_limits(latest: DataFrame, curves: DataFrame, rates: DataFrame, attr
                          .otherwise(F.lit(0.0)),
         "mr_delta_eur": F.when(u == "EUR", F.col("mr_delta")).otherwise(F.lit(0.0)),
         "mr_delta_gbp": F.when(u == "GBP", F.col("mr_delta")).otherwise(F.lit(0.0)),
-        "mr_delta_uom": u, "mr_delta_conformed": F.col("mr_delta") * F.col("conversion_rate"),
+        "mr_delta_uom": u, "mr_delta_conformed": F.col("curve_delta") * F.col("conversion_rate"),
         "mr_delta_conformed_uom": F.col("conformed_uom"),
         "bucket_start_date": F.col("pricing_maturity_start"), "bucket_end_date": F.col("pricing_maturity_end"),
         "bucket_month": dates.month_label("pricing_maturity_end"), "bucket_quarter": dates.quarter_label("pricing_maturity_end"),
@@ -287,8 +287,9 @@ def exposure_summary_of(conformed: DataFrame) -> DataFrame:
     """Energy deltas summed per date, desk attributes, portfolio, grid month, bucket and risk
     factor, after the scope exclusions; newest date first, then bench."""
     bench, excluded = SUMMARY_BENCH_EXCLUSIONS
-    x = conformed.where(~F.col("mr_delta_uom").isin(SUMMARY_EXCLUDED_UNITS) | F.col("mr_delta_uom").isNull())
-    x = x.where(~F.col("risk_factor_name").isin(SUMMARY_EXCLUDED_FACTORS) | F.col("risk_factor_name").isNull())
+    # Rows without a unit or a risk factor can't be placed in scope, so they go too.
+    x = conformed.where(~F.col("mr_delta_uom").isin(SUMMARY_EXCLUDED_UNITS))
+    x = x.where(~F.col("risk_factor_name").isin(SUMMARY_EXCLUDED_FACTORS))
     bench_hit = F.col("bench").isNull() | (F.col("bench") == bench)
     x = x.where(~(bench_hit & F.coalesce(F.col("risk_factor_name").isin(excluded), F.lit(False))))
     out = x.groupBy(*SUMMARY_KEYS).agg(F.sum("mr_delta_mwh").alias("mr_delta_mwh"),

@@ -75,7 +75,9 @@ def gas_limits(gas: DataFrame, rates: DataFrame, curves: DataFrame, parties: Dat
                                out="mr_delta_conformed_uom", business_unit=business_unit)
     x = lookups.conversion_rate(x, units.distinct_rates(rates), "mr_delta_uom", F.col("mr_delta_conformed_uom"),
                                 out="__rate")
-    x = x.withColumn("conversion_rate", F.when(F.upper("uom").isin(GAS_RATE_ONE_UNITS), F.lit(1.0)).otherwise(F.col("__rate")))
+    unchanged = F.upper("uom").isin(GAS_RATE_ONE_UNITS)
+    x = x.withColumns({"conversion_rate": F.when(unchanged, F.lit(1.0)).otherwise(F.col("__rate")),
+                       "mr_delta_conformed_uom": F.when(unchanged, F.col("mr_delta_uom")).otherwise(F.col("mr_delta_conformed_uom"))})
     x = x.withColumn("mr_delta_conformed", F.round(F.col("mr_delta") * F.col("conversion_rate"), 0))
     x = units.multi_unit_delta(x, rates, "mr_delta", "mr_delta_uom", "risk_factor_name", "valuation_date",
                                rounded=False, known_pair_zero=True)

@@ -16,8 +16,8 @@ from __future__ import annotations
 import codecs
 import csv
 import io
+import re
 from collections.abc import Iterator
-from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -36,6 +36,8 @@ RECORD_SCHEMA = StructType([
 ])
 
 _ROWS_PER_CHUNK = 20_000
+#: Stands for a lone carriage return while a file is parsed; Windows-1252 text can't contain it.
+_LONE_RETURN = "\ue000"
 
 
 def _cp1252_fallback(err: UnicodeDecodeError):
@@ -60,9 +62,14 @@ def unreadable_reason(content: bytes | None) -> str | None:
 
 
 def parse_records(content: bytes) -> list[list[str]]:
-    """CSV records of one file; a quoted line break stays inside its value, blank lines are skipped."""
-    reader = csv.reader(io.StringIO(decode_cp1252(content), newline=""))
-    return [r for r in reader if r]
+    """CSV records of one file, fields of any length. LF or CRLF ends a record; a quoted line break and
+    a carriage return of its own stay inside their value; blank lines are skipped."""
+    csv.field_size_limit(2**31 - 1)
+    text = re.sub(r"\r(?!\n)", _LONE_RETURN, decode_cp1252(content))
+    records = csv.reader(io.StringIO(text, newline=""))
+    if _LONE_RETURN not in text:
+        return [r for r in records if r]
+    return [[cell.replace(_LONE_RETURN, "\r") for cell in r] for r in records if r]
 
 
 def _tokenize_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -179,6 +186,8 @@ def type_aligned(aligned: DataFrame, contract: Contract, lower: bool = True) ->
 
 _INT = r"^[+-]?[0-9]{1,9}$"
 _LONG = r"^[+-]?[0-9]{1,18}$"
+#: Identifiers too long for 64 bits stay text, so that no digit is lost.
+_TOO_LONG = r"^[+-]?[0-9]{19,}$"
 _DOUBLE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -188,7 +197,8 @@ _TYPE_ORDER = ["int", "bigint", "double", "date", "timestamp", "boolean", "strin
 
 def _cell_type(v: Column) -> Column:
     t = F.trim(v)
-    return (F.when(t.rlike(_INT), 0).when(t.rlike(_LONG), 1).when(t.rlike(_DOUBLE), 2)
+    return (F.when(t.rlike(_INT), 0).when(t.rlike(_LONG), 1).when(t.rlike(_TOO_LONG), 6)
+            .when(t.rlike(_DOUBLE), 2)
             .when(t.rlike(_DATE) & F.try_to_date(t, "yyyy-MM-dd").isNotNull(), 3)
             .when(t.rlike(_TIMESTAMP), 4).when(F.lower(t).isin("true", "false"), 5).otherwise(6))
 
@@ -205,15 +215,15 @@ def _common(a: str, b: str) -> str:
 
 
 def infer_union(records: DataFrame) -> DataFrame:
-    """Union drifting files with each column's type inferred per file (empty cells ignored) and
-    reconciled across files: integers widen to bigint and double, dates to timestamps, anything
-    else mixed to string. Only the set of file types per column reaches the driver."""
+    """Union drifting files with each column's type inferred from all its cells (empty ones ignored),
+    within a file as between files: integers widen to bigint and double, dates to timestamps, anything
+    else mixed to string. Only the set of types per column reaches the driver."""
     good = good_records(records)
     cells = good.select("path", F.posexplode("header").alias("i", "name"), "cells").select(
         "path", "name", F.element_at("cells", (F.col("i") + 1).cast("int")).alias("v"))
-    per_file = cells.where(F.col("v") != "").groupBy("path", "name").agg(F.max(_cell_type(F.col("v"))).alias("t"))
     # One row per column (a set of at most seven type codes) reaches the driver, however many files.
-    per_column = per_file.groupBy("name").agg(F.collect_set("t").alias("types")).collect()
+    per_column = (cells.where(F.col("v") != "").groupBy("name")
+                  .agg(F.collect_set(_cell_type(F.col("v"))).alias("types")).collect())
     names = header_union(records)
     common: dict[str, str] = {}
     for r in per_column:
@@ -235,6 +245,3 @@ def infer_union(records: DataFrame) -> DataFrame:
 
     return good.select("path", data_ordinal().alias("record_number"), *[typed(n).alias(n) for n in names])
 
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

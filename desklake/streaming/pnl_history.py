@@ -22,10 +22,10 @@ DATE, RUN = "reval_date", "run_datetime"
 
 def merge_batch(batch: DataFrame, batch_id: int, typed_path: str, history_path: str) -> None:
     spark = batch.sparkSession
-    rows = batch.where(F.col(DATE).isNotNull() & F.col(RUN).isNotNull())
-    by_partition(rows, [DATE]).write.mode("overwrite").partitionBy(DATE).parquet(f"{typed_path}/batch={batch_id}")
+    by_partition(batch, [DATE]).write.mode("overwrite").partitionBy(DATE).parquet(f"{typed_path}/batch={batch_id}")
     # The dates one increment touches are bounded by the calendar, so they are listed on the
     # driver and turned into a partition filter: only those dates of the received runs are read.
+    rows = batch.where(F.col(DATE).isNotNull() & F.col(RUN).isNotNull())
     touched = [r[0] for r in rows.select(DATE).distinct().collect()]
     if not touched:
         return

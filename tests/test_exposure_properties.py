@@ -22,16 +22,16 @@ def test_limits_rules(spark, base):
     combined = exposure.exposure_combined(spark, base)
     kept = combined.where((F.col("limits_group").isNull() | (F.col("limits_group") != "n/a"))
                           & F.col("liquid_window").isin("Yes", "Liquid Window"))
-    lagged = {r.projection_index: r["count"] for r in kept.where(F.col("projection_index").isin("JCC", "JLC"))
-              .groupBy("projection_index").count().collect()}
+    lagged = {r.risk_factor_name: r["count"] for r in kept.where(F.col("risk_factor_name").isin("JCC", "JLC"))
+              .groupBy("risk_factor_name").count().collect()}
     out = exposure.exposure_for_limits(spark, base)
     assert out.where(F.col("limits_group") == "n/a").count() == 0
     assert out.where(~F.col("liquid_window").isin("Yes", "Liquid Window")).count() == 0
-    legs = {r.projection_index: r["count"] for r in out.where(F.col("projection_index").endswith(" - BD"))
-            .groupBy("projection_index").count().collect()}
-    # Two legs per lagged row, before hub mirrors (lagged indices carry no hub parameter).
+    legs = {r.risk_factor_name: r["count"] for r in out.where(F.col("risk_factor_name").endswith(" - BD"))
+            .groupBy("risk_factor_name").count().collect()}
+    # Two legs per lagged row, and none of the original rows.
     assert legs == {f"{k} - BD": 2 * v for k, v in lagged.items()}
-    assert out.where(F.col("projection_index").isin("JCC", "JLC")).count() == 0
+    assert out.where(F.col("risk_factor_name").isin("JCC", "JLC")).count() == 0
 
 
 def test_curve_combined_drops_unreported_curves(spark, base):
@@ -50,8 +50,8 @@ def test_summary_matches_pandas(spark, base):
     conformed = exposure.exposure_conformed_of(spark, base).select(
         *exposure.SUMMARY_KEYS, "mr_delta_uom", "mr_delta_mwh", "mr_delta_mmbtu", "mr_delta_therms").toPandas()
     c = conformed
-    c = c[~c.mr_delta_uom.isin(exposure.SUMMARY_EXCLUDED_UNITS)]
-    c = c[~c.risk_factor_name.isin(exposure.SUMMARY_EXCLUDED_FACTORS)]
+    c = c[c.mr_delta_uom.notna() & ~c.mr_delta_uom.isin(exposure.SUMMARY_EXCLUDED_UNITS)]
+    c = c[c.risk_factor_name.notna() & ~c.risk_factor_name.isin(exposure.SUMMARY_EXCLUDED_FACTORS)]
     bench, factors = exposure.SUMMARY_BENCH_EXCLUSIONS
     c = c[~((c.bench.isna() | (c.bench == bench)) & c.risk_factor_name.isin(factors))]
     want = c.groupby(exposure.SUMMARY_KEYS, dropna=False)[["mr_delta_mwh", "mr_delta_mmbtu", "mr_delta_therms"]] \

@@ -43,8 +43,8 @@ def test_multi_unit_delta_rules(spark, rates):
 def _limits_rows(spark):
     cols = ["projection_index", "risk_factor_name", "valuation_date", "bucket_start_date", "bucket_end_date",
             "mr_delta", "limits_group", "liquid_window"]
-    rows = [("JCC", "JCC", D(2023, 3, 15), D(2023, 3, 1), D(2023, 3, 31), 100.0, "Oil", "Yes"),
-            ("JLC", "JLC", D(2023, 3, 15), D(2023, 1, 1), D(2023, 1, 31), 100.0, "Oil", "Yes"),
+    rows = [("BRENT", "JCC", D(2023, 3, 15), D(2023, 7, 1), D(2023, 7, 31), 100.0, "Oil", "Yes"),
+            ("JLC", "JLC", D(2023, 3, 15), D(2023, 9, 1), D(2023, 9, 30), 100.0, "Oil", "Yes"),
             ("HH", "HH", D(2023, 3, 15), D(2023, 5, 1), D(2023, 5, 31), 50.0, None, "Liquid Window"),
             ("TTF", "TTF", D(2023, 3, 15), D(2023, 5, 1), D(2023, 5, 31), 50.0, "n/a", "Yes"),
             ("NBP", "NBP", D(2023, 3, 15), D(2023, 5, 1), D(2023, 5, 31), 50.0, "Gas", "Outside Liquid Window")]
@@ -56,21 +56,22 @@ def test_lagged_legs(spark):
     params = spark.createDataFrame([("LAG_WEIGHT", "M1", 0.5, None, None), ("LAG_WEIGHT", "M2", 0.5, None, None),
                                     ("LAG_WEIGHT", "M4", 0.25, None, None)], PARAMS)
     out = limits.lagged_index_split(_limits_rows(spark), params, ["mr_delta"]).collect()
-    legs = sorted((r.projection_index, str(r.bucket_start_date), str(r.bucket_end_date), r.mr_delta)
-                  for r in out if r.projection_index.endswith(" - BD"))
-    # JCC March bucket shifted by 1 and 2 months; JLC January bucket by 4 (weight 0.25) and 5 (no parameter: 1).
-    assert legs == [("JCC - BD", "2023-04-01", "2023-04-30", 50.0), ("JCC - BD", "2023-05-01", "2023-05-31", 50.0),
-                    ("JLC - BD", "2023-05-01", "2023-05-31", 25.0), ("JLC - BD", "2023-06-01", "2023-06-30", 100.0)]
+    legs = sorted((r.risk_factor_name, str(r.bucket_start_date), str(r.bucket_end_date), r.mr_delta, r.projection_index)
+                  for r in out if r.risk_factor_name.endswith(" - BD"))
+    # JCC July bucket moved back by 1 and 2 months, on whatever index; JLC September bucket by 4 (weight 0.25)
+    # and 5 (no parameter: 1).
+    assert legs == [("JCC - BD", "2023-05-01", "2023-05-31", 50.0, "BRENT"), ("JCC - BD", "2023-06-01", "2023-06-30", 50.0, "BRENT"),
+                    ("JLC - BD", "2023-04-01", "2023-04-30", 100.0, "JLC"), ("JLC - BD", "2023-05-01", "2023-05-31", 25.0, "JLC")]
     assert len(out) == 3 + 4
 
 
 def test_lagged_leg_in_current_month_is_prorated(spark):
     params = spark.createDataFrame([("LAG_WEIGHT", "M1", 1.0, None, None)], PARAMS)
-    df = spark.createDataFrame([("JCC", "JCC", D(2023, 4, 14), D(2023, 3, 1), D(2023, 3, 31), 200.0)],
+    df = spark.createDataFrame([("JCC", "JCC", D(2023, 4, 14), D(2023, 5, 1), D(2023, 7, 31), 200.0)],
                                "projection_index string, risk_factor_name string, valuation_date date, "
                                "bucket_start_date date, bucket_end_date date, mr_delta double")
     legs = limits.lagged_index_split(df, params, ["mr_delta"], legs=[("JCC", "M1", 1)]).collect()
-    # April 2023 has 20 weekdays; 10 remain after Friday the 14th.
+    # The bucket of three months moves to April to June; April 2023 has 20 weekdays, 10 after Friday the 14th.
     assert legs[0].mr_delta == pytest.approx(200.0 * 10 / 20)
 
 

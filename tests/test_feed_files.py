@@ -67,3 +67,19 @@ def test_type_aligned(spark):
     records = ff.tokenize(ff.in_folder(_files(spark), "feed"))
     typed = ff.type_aligned(ff.align(records, ["A", "C"]), c)
     assert typed.columns == ["a", "c"] and sorted(r.a for r in typed.collect()) == [1, 4, 7, 10, 20]
+
+
+# The CSV texts below are made up for these tests.
+
+def test_long_fields_and_lone_carriage_returns_stay_in_their_value():
+    long = "x" * 200_000
+    text = f"a,b\r\n1,{long}\r\n2,one\rtwo\n3,end\n"
+    assert ff.parse_records(text.encode()) == [["a", "b"], ["1", long], ["2", "one\rtwo"], ["3", "end"]]
+
+
+def test_types_are_reconciled_within_a_file(spark):
+    content = b"mixed,id,n\n12,12345678901234567890,1\n2023-01-02,5,2.5\n"
+    files = spark.createDataFrame([("/f/a.csv", len(content), None, bytearray(content))],
+                                  "path string, size long, modified timestamp, content binary")
+    rows = ff.infer_union(ff.tokenize(files)).orderBy("record_number").collect()
+    assert [(r.mixed, r.id, r.n) for r in rows] == [("12", "12345678901234567890", 1.0), ("2023-01-02", "5", 2.5)]

@@ -179,3 +179,14 @@ def test_stored_merge_equals_pure_merge_on_the_feed(spark, data_dir, tmp_path):
     cols = ["run_datetime", "reval_date", "portfolio", "dtd_usd_and_adj", "hist_datetime"]
     assert stored.count() == pure.count()
     assert stored.select(cols).exceptAll(pure.select(cols)).count() == 0
+
+
+def test_a_run_added_by_another_writer_is_seen(spark, tmp_path):
+    import datetime as dt
+
+    from desklake.operators.runs import latest_run
+    path = str(tmp_path / "runs")
+    for hour in (10, 18, 20):
+        row = [(dt.date(2023, 1, 2), dt.datetime(2023, 1, 2, hour), hour)]
+        spark.createDataFrame(row, "day date, run timestamp, v int").write.mode("append").parquet(path)
+        assert [r.v for r in latest_run(spark.read.parquet(path), ["day"], "run").collect()] == [hour]
