@@ -228,7 +228,7 @@ def physical_limits(latest: DataFrame, curves: DataFrame, rates: DataFrame, attr
         "trade_status": dates.active_status("pricing_maturity_end", as_of),
         "refdata_datetime": quality.freshness(["__curve_ts", "portfolio_attributes_refdata_datetime"]),
         "source": F.lit("physical"), "portfolio": F.col("book"), "projection_index": F.col("index_name"),
-        "risk_factor_name": F.col("curve_name"), "legal_entity_name": F.col("legal_entity"),
+        "risk_factor_name": F.col("mapped_curve_name"), "legal_entity_name": F.col("legal_entity"),
         "deal_number": F.col("trade_id").cast("string"), "expo_type": F.col("exposure_type"),
         "source_strategy": F.col("strategy"),
     })
