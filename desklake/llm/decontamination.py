@@ -121,6 +121,7 @@ def covered_words(spans: Column) -> Column:
 def contamination(documents: DataFrame, items: DataFrame, tables: Stored, window: int = WINDOW) -> DataFrame:
     """Per document: ``n_words``, ``n_hit`` (words inside an item's window), the identifiers of the
     items found and whether there are any."""
+    since = len(tables.order)
     corpus = tables.keep(normalised(documents))
     phrases = tables.keep(phrases_of(items, window))
     found = find_phrases(corpus, phrases, tables, window)
@@ -129,9 +130,10 @@ def contamination(documents: DataFrame, items: DataFrame, tables: Stored, window
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"))
     hits = hits.select("doc_id", covered_words(F.col("spans")).alias("n_hit"), "item_ids")
     none = F.array().cast("array<string>")
-    return corpus.select("doc_id", "n_words").join(hits, "doc_id", "left").select(
+    found = corpus.select("doc_id", "n_words").join(hits, "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("item_ids", none).alias("item_ids"), (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"))
+    return tables.settle(found, since)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

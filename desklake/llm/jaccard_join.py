@@ -194,7 +194,8 @@ def tree_candidates(points: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 
 def verified(pairs: DataFrame, documents: DataFrame, tables: Stored, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets overlap enough."""
+    """The pairs ``a, b`` whose full shingle sets overlap enough, as a stored table."""
+    since = len(tables.order)
     ids = tables.keep(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
     sets = tables.keep(sets_of(documents.join(wanted, "doc_id", "left_semi"), size).dropDuplicates(["doc_id"]))
@@ -202,13 +203,13 @@ def verified(pairs: DataFrame, documents: DataFrame, tables: Stored, size: int =
     both = pairs.join(side("b"), "b").join(side("a"), "a")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - F.col("shared")
-    return (both.select("a", "b", "set_a", "set_b", shared.alias("shared")).where(100 * F.col("shared") >= percent * union)
-            .select("a", "b"))
+    linked = both.select("a", "b", "set_a", "set_b", shared.alias("shared")).where(100 * F.col("shared") >= percent * union)
+    return tables.settle(linked.select("a", "b"), since)
 
 
 def near_duplicates(documents: DataFrame, tables: Stored, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document."""
-    documents = documents.select("doc_id", "text")
+    documents, since = documents.select("doc_id", "text"), len(tables.order)
     every = tables.keep(sketches(documents, frequent_shingles(documents, size), size, percent))
     same = ["n_shingles", "mark_a", "mark_b"]
     classes = every.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"))
@@ -221,7 +222,7 @@ def near_duplicates(documents: DataFrame, tables: Stored, size: int = SHINGLE, p
 
     best = (shared.where("id > least").groupBy("id", "least").count()
             .groupBy("id").agg(F.max_by("least", F.struct("count", -F.col("least"))).alias("a")))
-    links = tables.keep(verified(tables.keep(best.select("a", F.col("id").alias("b"))), documents, tables, size, percent))
+    links = verified(tables.keep(best.select("a", F.col("id").alias("b"))), documents, tables, size, percent)
     found = tables.keep(connected_components(links, tables))
 
     placed = tables.keep(shared.select("key", "id").join(found.withColumnRenamed("node", "id"), "id", "left")
@@ -234,9 +235,10 @@ def near_duplicates(documents: DataFrame, tables: Stored, size: int = SHINGLE, p
     cells = dealt.select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "id", "component")
     counts = every.select(F.col("doc_id").alias("id"), "n_shingles", "counts").dropDuplicates(["id"])
     pairs = tables.keep(tree_candidates(cells.join(counts, "id"), percent))
-    more = tables.keep(verified(pairs, documents, tables, size, percent))
+    more = verified(pairs, documents, tables, size, percent)
     merged = connected_components(links.unionByName(more), tables).withColumnRenamed("node", "id")
-    return join_hot(members, merged, ["id"], "left").select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
+    groups = join_hot(members, merged, ["id"], "left").select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
+    return tables.settle(groups, since)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

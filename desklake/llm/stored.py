@@ -18,6 +18,7 @@ class Stored:
     def __init__(self, spark: SparkSession, job: str) -> None:
         self.spark, self.root, self.count = spark, new_job_dir(spark, job), 0
         self.paths: dict[int, str] = {}
+        self.order: list[DataFrame] = []
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Write ``df`` and return the table read back."""
@@ -26,9 +27,16 @@ class Stored:
         df.write.parquet(path)
         table = self.spark.read.schema(df.schema).parquet(path)
         self.paths[id(table)] = path
-        table._stored_in = self  # keeps the id of a live table from being reused
+        self.order.append(table)
         return table
 
+    def settle(self, result: DataFrame, since: int) -> DataFrame:
+        """Write ``result`` and delete the tables kept after the first ``since`` ones, which it needed."""
+        steps, result = self.order[since:], self.keep(result)
+        for table in steps:
+            self.drop(table)
+        return result
+
     def drop(self, table: DataFrame) -> None:
         """Delete the files of a table that ``keep`` returned."""
         path = self.paths.pop(id(table), None)
