@@ -13,7 +13,7 @@ from desklake.operators.contracts import parse_text
 from desklake.operators.contracts import select_by_version as keep_fields_of_version
 from desklake.schemas import DEAL_CHANGES, FORWARD_CURVES, TRADE_LISTING
 from desklake.sources import feed_files as ff
-from desklake.sources.listing import NEW, load_plan
+from desklake.sources.listing import FULL, NEW, load_plan
 from desklake.sources.tables import read_table
 
 DEAL_FEED, LISTING_FEED, CURVE_FEED = "deal_changes", "trade_listing", "forward_curves"
@@ -69,21 +69,25 @@ def load_deal_changes(files: DataFrame, typed_path: str, error_path: str, header
                       previous_listing: DataFrame | None = None) -> bool:
     """The ingest job: append typed records, write the error log, replace the header log.
 
-    With ``previous_listing`` (path, size, modified of the files already loaded) only files new
-    since then are processed. The files are parsed once (persisted) and feed all three outputs.
-    Nothing is written when there are no (new) files. Returns whether anything was written.
+    With ``previous_listing`` (path, size, modified of the files already loaded) only new files are
+    added, unless a loaded file has changed or is gone: then all current files are read again and
+    replace the three tables. The header log always holds one row per current file. The files are
+    parsed once (persisted) and feed all three outputs. Returns whether anything was written.
     """
-    files = ff.in_folder(files, DEAL_FEED)
+    files, mode, header_mode = ff.in_folder(files, DEAL_FEED), "append", "overwrite"
     if previous_listing is not None:
-        new = load_plan(files.select("path", "size", "modified"), previous_listing).where(F.col("status") == NEW)
-        files = files.join(new.select("path"), "path", "left_semi")
-    if files.isEmpty():
+        plan = load_plan(files.select("path", "size", "modified"), ff.in_folder(previous_listing, DEAL_FEED))
+        if plan.where(F.col("mode") == FULL).isEmpty():
+            files, header_mode = files.join(plan.where(F.col("status") == NEW).select("path"), "path", "left_semi"), "append"
+        else:
+            mode = "overwrite"
+    if mode == "append" and files.isEmpty():
         return False
     records = ff.tokenize(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        deal_changes_typed_of(records).write.mode("append").parquet(typed_path)
-        ff.error_log(records).write.mode("append").parquet(error_path)
-        ff.header_log(records).write.mode("overwrite").parquet(header_path)
+        deal_changes_typed_of(records).write.mode(mode).parquet(typed_path)
+        ff.error_log(records).write.mode(mode).parquet(error_path)
+        ff.header_log(records).write.mode(header_mode).parquet(header_path)
     finally:
         records.unpersist()
     return True
