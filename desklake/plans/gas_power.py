@@ -81,8 +81,8 @@ def gas_limits(gas: DataFrame, rates: DataFrame, curves: DataFrame, parties: Dat
     x = x.withColumn("mr_delta_conformed", F.round(F.col("mr_delta") * F.col("conversion_rate"), 0))
     x = units.multi_unit_delta(x, rates, "mr_delta", "mr_delta_uom", "risk_factor_name", "valuation_date",
                                rounded=False, known_pair_zero=True)
-    x = x.withColumns({"mr_delta_eur": classify.currency_delta("mr_delta", "uom", "risk_factor_name", "EUR"),
-                       "mr_delta_gbp": classify.currency_delta("mr_delta", "uom", "risk_factor_name", "GBP")})
+    # The gas extract writes the currency itself as the unit.
+    x = x.withColumns({f"mr_delta_{c.lower()}": F.when(F.upper("uom") == c, F.col("mr_delta")).otherwise(0.0) for c in ["EUR", "GBP"]})
     x = lookups.effective_lookup(x, curves, "risk_factor_name", "source_curve_name", "valuation_date",
                                  {"curve_name": "curve_name", "limits_group": "limits_group",
                                   "__ts_curve": "last_updated_timestamp"}, ref_filter=F.col("instrument_type").isNull())
@@ -144,8 +144,9 @@ def power_limits(power: DataFrame, rates: DataFrame, curves: DataFrame, parties:
     return _layout(x, LIMITS_DETAIL)
 
 
-#: Unit of a power hedge by its trade type: physical forwards in MWh, FX trades in their currency.
-HEDGE_TRADE_UNITS = {"PFWD": "MWh", "FXEUR": "EUR", "FXGBP": "GBP"}
+#: Unit of a power hedge by its trade type: physical forwards in MWh, FX trades in their
+#: currency, whose code comes with or without an underscore.
+HEDGE_TRADE_UNITS = {"PFWD": "MWh", "FX_EUR": "EUR", "FX_GBP": "GBP", "FXEUR": "EUR", "FXGBP": "GBP"}
 PHYSICAL_TRADE_TYPES = ["PFWD"]
 
 

@@ -92,7 +92,8 @@ def exposure_history_job(spark: SparkSession, base: str, out: str, loaded_at: dt
 def limits_history_job(spark: SparkSession, base: str, out: str, loaded_at: dt.datetime) -> dict:
     """Merge the combined and the limits exposure into their histories by valuation date and
     source (date partitions; a source missing from a rerun keeps its rows)."""
-    from desklake.plans.exposure import exposure_combined, for_limits
+    from desklake.plans.desk_exposure import exposure_combined
+    from desklake.plans.exposure import for_limits
     combined = _replace(exposure_combined(spark, base), f"{out}/exposure_combined")
     stored = spark.read.parquet(combined)
     keys = ["valuation_date", "source"]

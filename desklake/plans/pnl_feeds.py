@@ -51,34 +51,41 @@ def _ids(date_source: str, extra: list[tuple[str, str]]) -> tuple[Field, ...]:
         tuple(Field(out, source=src) for out, src in extra)
 
 
-_REALISATION = ["realised", "unrealised", "total"]
+#: Deal-leg measures: published kind -> its word in the stored columns, currency -> prefix, period -> prefix.
+LEG_KINDS = {"realised": "realized", "unrealised": "unrealized", "total": "total"}
+LEG_CURRENCIES = {"deal_ccy": "", "pf_ccy": "base_"}
+LEG_PERIODS = {"ltd": "", "prior_ltd": "yest_", "dtd": "dtd_", "mtd": "mtd_", "ytd": "ytd_"}
+
+
+def leg_measures(periods: list[str]) -> list[tuple[str, str]]:
+    """Published name and stored column of every deal-leg measure of ``periods``."""
+    return [(f"{period}_{kind}_{ccy}", f"{LEG_PERIODS[period]}{prefix}{word}_value")
+            for period in periods for kind, word in LEG_KINDS.items() for ccy, prefix in LEG_CURRENCIES.items()]
+
+
+_LEG_IDS = [("deal_number", "deal_num"), ("deal_leg", "param_seq_num"), ("portfolio", "portfolio"),
+            ("deal_ccy", "currency_id"), ("portfolio_ccy", "base_currency")]
 
 #: Deal-leg P&L detail: life-to-date, prior life-to-date and day values, realised and unrealised.
 PNL_DETAIL = FeedSpec("pnl_detail", "reval_date", Contract(
-    _ids("reval_date", [("deal_number", "deal_num"), ("deal_leg", "leg"), ("portfolio", "portfolio"),
-                        ("instrument_type", "instrument_type"), ("currency", "currency")])
-    + _renamed([(f"{period}_{kind}", f"{src}_{kind}_pnl") for period, src in
-                [("ltd", "ltd"), ("prior_ltd", "yesterday_ltd"), ("dtd", "dtd")] for kind in _REALISATION])))
+    _ids("reval_date", [*_LEG_IDS, ("instrument_type", "instrument_type"), ("toolset", "toolset"), ("deal_status", "tran_status"),
+                        ("reference", "reference")])
+    + (Field("start_date", "date"), Field("end_date", "date"), Field("price", "double"), Field("volume", "double"))
+    + _renamed(leg_measures(["ltd", "prior_ltd", "dtd"]))))
 
-#: Month-to-date deal-leg P&L; the comment text may hold line breaks.
+#: Month-to-date deal-leg P&L; the reference text may hold line breaks.
 PNL_DETAIL_MTD = FeedSpec("pnl_detail_mtd", "reval_date", Contract(
-    _ids("reval_date", [("deal_number", "deal_num"), ("deal_leg", "leg"), ("portfolio", "portfolio"),
-                        ("comment", "comment")])
-    + _renamed([(f"mtd_{kind}_{ccy}", f"{kind}_{ccy}") for kind in ["realised", "unrealised", "total"]
-                for ccy in ["pf_ccy", "usd"]])))
+    _ids("reval_date", [*_LEG_IDS, ("reference", "reference")]) + _renamed(leg_measures(["mtd"]))))
 
 #: Year-to-date deal-leg P&L, published under the life-to-date names the source uses.
 PNL_DETAIL_YTD = FeedSpec("pnl_detail_ytd", "reval_date", Contract(
-    _ids("reval_date", [("deal_number", "deal_num"), ("deal_leg", "leg"), ("portfolio", "portfolio")])
-    + _renamed([(f"ltd_{kind}_{ccy}", f"ytd_{kind}_{ccy}") for kind in ["realised", "unrealised", "total"]
-                for ccy in ["pf_ccy", "usd"]])))
+    _ids("reval_date", _LEG_IDS) + _renamed([(name.replace("ytd", "ltd"), column) for name, column in leg_measures(["ytd"])])))
 
-_PERIODS4 = ["dtd", "mtd", "ytd", "ltd"]
-
-#: P&L by portfolio and instrument: four periods x discounted or not x total, realised, unrealised.
+#: P&L by portfolio and instrument: four periods x total, realised, unrealised x deal or portfolio currency.
 PNL_BY_INSTRUMENT = FeedSpec("pnl_by_instrument", "reval_date", Contract(
-    _ids("reval_date", [("portfolio", "portfolio"), ("instrument_type", "instrument_type")])
-    + _renamed([(f"{p}_{d}{k}", f"{p}_{d}{k}") for p in _PERIODS4 for d in ["", "disc_"] for k in _REALISATION])))
+    _ids("reval_date", [("portfolio", "portfolio"), ("instrument_type", "instrument_type"), ("deal_ccy", "currency_id"),
+                        ("portfolio_ccy", "base_currency")])
+    + _renamed(leg_measures(["dtd", "mtd", "ytd", "ltd"]))))
 
 #: Manual adjustments in portfolio and adjustment currency.
 PNL_ADJUSTMENTS = FeedSpec("pnl_adjustments", "reval_date", Contract(
@@ -96,29 +103,33 @@ PNL_EXPLAIN_GRID = FeedSpec("pnl_explain_grid", "reval_date", Contract(
                rounding=True)
     + DESK_FIELDS), desk_key="portfolio")
 
+#: Causes of the day's P&L: published name -> stored column.
+IMPACTS = {"delta_pnl": "impact_of_delta", "gamma_pnl": "impact_of_gamma", "vega_pnl": "impact_of_vega", "theta_pnl": "theta",
+           "physical_resets_pnl": "impact_of_resets_phys", "cash_resets_pnl": "impact_of_resets_cash",
+           "new_deal_pnl": "new_trade_pnl", "amendments_pnl": "impact_of_amendments",
+           "cancellations_pnl": "impact_of_cancellations", "volume_change_pnl": "impact_of_volume_change",
+           "fx_pnl": "impact_of_spot_fx", "rho_pnl": "impact_of_rho"}
+
 #: P&L attribution per portfolio and instrument; the variance stays unrounded.
 PNL_EXPLAIN_INSTRUMENT = FeedSpec("pnl_explain_instrument", "reval_date", Contract(
-    _ids("reval_date", [("portfolio", "portfolio"), ("instrument_type", "instrument_type")])
-    + _renamed([(f"{k}_pnl", f"{k}_pnl") for k in ["new_deal", "delta", "gamma", "vega", "theta", "fx", "other",
-                                                   "actual", "explained"]], rounding=True)
+    _ids("reval_date", [("portfolio", "portfolio"), ("instrument_type", "instrument_type"), ("currency", "currency")])
+    + _renamed([*IMPACTS.items(), ("explained_pnl", "explained_pnl"), ("actual_pnl", "dtd_total")], rounding=True)
     + (Field("variance", "double", source="unexplained_pnl"),) + DESK_FIELDS), desk_key="portfolio")
 
 _GREEK_FIELDS = [("delta", "delta"), ("gamma", "gamma"), ("vega", "vega"), ("theta", "theta")]
 
 #: Greeks per deal and grid point, dated by the analysis date.
 RISK_DETAIL = FeedSpec("risk_detail", "analysis_date", Contract(
-    _ids("analysis_date", [("deal_number", "deal_num"), ("portfolio", "portfolio"), ("risk_factor", "risk_factor_name"),
+    _ids("analysis_date", [("deal_number", "deal_number"), ("portfolio", "portfolio"), ("risk_factor", "risk_factor_name"),
                            ("grid_point", "grid_point_name")])
     + (Field("grid_start_date", "date", source="grid_point_start_date"),
        Field("grid_end_date", "date", source="grid_point_end_date"))
     + _renamed(_GREEK_FIELDS)))
 
-#: Emissions Greeks; delta, vega and theta arrive as text and are published as such.
+#: Emissions Greeks; the extract names no deals.
 RISK_DETAIL_EMISSIONS = FeedSpec("risk_detail_emissions", "analysis_date", Contract(
-    _ids("analysis_date", [("deal_number", "deal_num"), ("portfolio", "portfolio"), ("risk_factor", "risk_factor_name"),
-                           ("grid_point", "grid_point_name"), ("delta", "delta_text"), ("vega", "vega_text"),
-                           ("theta", "theta_text")])
-    + (Field("gamma", "double", source="gamma"),)))
+    _ids("analysis_date", [("portfolio", "portfolio"), ("risk_factor", "risk_factor_name"), ("grid_point", "grid_point_name")])
+    + _renamed(_GREEK_FIELDS)))
 
 #: Volatility per grid date and pillar; the source's layer column is not published.
 VOLATILITIES = FeedSpec("volatilities", "valuation_date", Contract(
