@@ -2,7 +2,7 @@
 
 Words of the corpus that a searched phrase may start from are kept as postings (word, document,
 position). A phrase is looked up from its rarest words: their posting lists, each shifted by the
-word's offset in the phrase, are intersected, and the surviving starts are checked word by word.
+word's offset in the phrase, are intersected, and the surviving starts are checked in the texts.
 Frequent words are never fetched unless a phrase has no rarer ones, and no task holds the list of a
 whole word: postings are spread by document.
 
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from desklake.llm.stored import Stored
+from desklake.llm.stored import Stored, broadcast_small, join_hot
 from desklake.llm.url_filters import LOWER, UPPER
 from desklake.sources.tables import read_table
 
@@ -53,58 +53,58 @@ def _terms(phrases: DataFrame) -> DataFrame:
     return phrases.select("phrase", F.posexplode("words").alias("offset", "word"))
 
 
-def index_postings(corpus: DataFrame, terms: DataFrame, reach: int = 0) -> DataFrame:
-    """Postings ``word, doc_id, position`` of the corpus (see ``normalised``) for the distinct ``word``
-    values of ``terms``. Postings of a phrase's rarest word (``rank`` 0) also carry the words up to
-    ``reach`` places ``around`` them."""
-    words = corpus.where("n_words > 0").select("doc_id", F.split("body", " ").alias("words"))
-    places = words.select("doc_id", "words", F.posexplode("words").alias("position", "word"))
-    if not reach:
-        return places.join(terms.select("word").distinct(), "word").select("word", "doc_id", "position")
-    first = F.greatest(F.col("position") - reach, F.lit(0))
-    sought = terms.groupBy("word").agg((F.min("rank") == 0).alias("leads"))
-    return places.join(sought, "word").select("word", "doc_id", "position", first.alias("first"),
-                                              F.when(F.col("leads"), F.slice("words", first + 1, 2 * reach + 1)).alias("around"))
+def index_postings(corpus: DataFrame, sought: DataFrame) -> DataFrame:
+    """Postings ``word, doc_id, position`` of the corpus (see ``normalised``) for the stored distinct words
+    ``sought``."""
+    places = corpus.where("n_words > 0").select("doc_id", F.posexplode(F.split("body", " ")).alias("position", "word"))
+    return join_hot(places, broadcast_small(sought), ["word"]).select("word", "doc_id", "position")
 
 
-def rarest_terms(phrases: DataFrame, corpus: DataFrame, anchors: int = ANCHORS) -> DataFrame:
+def rarest_terms(phrases: DataFrame, corpus: DataFrame, tables: Stored, anchors: int = ANCHORS) -> DataFrame:
     """The ``anchors`` rarest words of each phrase: ``phrase, offset, word, rank``, rarest first.
 
     Rarity is the word's number of occurrences in the whole corpus; only counts are shuffled.
     """
-    counts = index_postings(corpus, _terms(phrases)).groupBy("word").agg(F.count("*").alias("n"))
+    sought = tables.keep(_terms(phrases).select("word").distinct())
+    counts = index_postings(corpus, sought).groupBy("word").agg(F.count("*").alias("n"))
     ranked = _terms(phrases).join(counts, "word", "left").groupBy("phrase").agg(
         F.slice(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "offset"))), 1, anchors).alias("t"))
     return ranked.select("phrase", F.posexplode("t").alias("rank", "t")).select("phrase", "rank", "t.offset", "t.word")
 
 
-def find_phrases(corpus: DataFrame, phrases: DataFrame, tables: Stored, window: int = WINDOW, anchors: int = ANCHORS,
-                 slop: int = 0) -> DataFrame:
-    """Occurrences ``doc_id, phrase, start, length`` of phrases of up to ``window`` words.
+def _holds(words: Column, start: Column, sought: Column, slop: int) -> Column:
+    """Whether the phrase ``sought`` stands at ``start`` (from 0) in a text's ``words``."""
+    if not slop:
+        return (start >= 0) & (F.slice(words, F.greatest(start, F.lit(0)) + 1, F.size(sought)) == sought)
+    low = lambda i: F.greatest(start + 1 + i - slop, F.lit(1))
+    near = lambda i: F.slice(words, low(i), F.greatest(start + i + slop + 2 - low(i), F.lit(0)))
+    return F.forall(F.transform(sought, lambda w, i: F.array_contains(near(i), w)), lambda hit: hit)
+
+
+def find_phrases(corpus: DataFrame, phrases: DataFrame, tables: Stored, anchors: int = ANCHORS, slop: int = 0) -> DataFrame:
+    """Occurrences ``doc_id, phrase, start, length`` of phrases.
 
     With ``slop`` 0 the words must follow each other exactly. With more, every word may stand up to
     ``slop`` places before or after its place in the phrase, counted from the phrase's rarest word.
     """
-    chosen = tables.keep(rarest_terms(phrases, corpus, anchors))
-    postings = tables.keep(index_postings(corpus, chosen, window - 1 + slop))
-    found = (postings.where("around IS NOT NULL").join(chosen.where("rank = 0"), "word")
-             .select("phrase", "doc_id", (F.col("position") - F.col("offset")).alias("start"), "first", "around"))
-    places = postings.select("word", "doc_id", "position")
+    chosen = tables.keep(rarest_terms(phrases, corpus, tables, anchors))
+    postings = tables.keep(index_postings(corpus, tables.keep(chosen.select("word").distinct())))
+    found = (join_hot(postings, broadcast_small(chosen.where("rank = 0")), ["word"])
+             .select("phrase", "doc_id", (F.col("position") - F.col("offset")).alias("start")))
     for rank in range(1, anchors):
         other = chosen.where(F.col("rank") == rank).select("phrase", "word", "offset")
         at = F.col("start") + F.col("offset")
-        wanted = found.join(other, "phrase", "left").withColumn("position", F.explode_outer(F.sequence(at - slop, at + slop)))
-        found = (wanted.where("word IS NOT NULL").join(places, ["word", "doc_id", "position"], "left_semi")
-                 .unionByName(wanted.where("word IS NULL")).drop("word", "offset", "position"))
-    sought = found.join(phrases.select("phrase", F.col("words").alias("sought")), "phrase")
-    at = F.col("start") - F.col("first") + 1
-    if slop:
-        low = lambda i: F.greatest(at + i - slop, F.lit(1))
-        holds = F.forall(F.transform("sought", lambda w, i: F.array_contains(
-            F.slice("around", low(i), F.greatest(at + i + slop - low(i) + 1, F.lit(0))), w)), lambda hit: hit)
-    else:
-        holds = (at >= 1) & (F.slice("around", F.greatest(at, F.lit(1)), F.size("sought")) == F.col("sought"))
-    return sought.where(holds).select("doc_id", "phrase", "start", F.size("sought").alias("length")).distinct()
+        wanted = found.join(broadcast_small(other), "phrase", "left").withColumn("position", F.explode_outer(F.sequence(at - slop, at + slop)))
+        found = (wanted.where("word IS NOT NULL").join(postings, ["word", "doc_id", "position"], "left_semi")
+                 .unionByName(wanted.where("word IS NULL")).select("phrase", "doc_id", "start"))
+    starts = tables.keep(found.distinct().join(phrases.select("phrase", F.col("words").alias("sought")), "phrase")
+                         .groupBy("doc_id").agg(F.collect_list(F.struct("phrase", "start", "sought")).alias("starts")))
+    texts = corpus.join(broadcast_small(starts.select("doc_id")), "doc_id", "left_semi").select("doc_id", "body")
+    # The words are an element of an array here, so that a text is split once and not for every start.
+    held = F.transform(F.array(F.split("body", " ")), lambda words: F.filter(
+        "starts", lambda s: _holds(words, s["start"], s["sought"], slop)))
+    return texts.join(starts, "doc_id").select("doc_id", F.explode(F.flatten(held)).alias("s")).select(
+        "doc_id", "s.phrase", "s.start", F.size("s.sought").alias("length")).distinct()
 
 
 def covered_words(spans: Column) -> Column:
@@ -124,7 +124,7 @@ def contamination(documents: DataFrame, items: DataFrame, tables: Stored, window
     since = len(tables.order)
     corpus = tables.keep(normalised(documents))
     phrases = tables.keep(phrases_of(items, window))
-    found = find_phrases(corpus, phrases, tables, window)
+    found = find_phrases(corpus, phrases, tables)
     hits = found.join(phrases.select("phrase", "items"), "phrase").groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.struct("start", "length"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"))

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from desklake.session import new_job_dir
 
+#: Rows up to which a table of identifiers or words is sent to every executor (tens of bytes each).
+BROADCAST_ROWS = 1_000_000
+
 
 class Stored:
     """Tables one job writes under a fresh folder of the shared location and reads again.
@@ -46,6 +49,12 @@ class Stored:
             target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def broadcast_small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``table`` with a broadcast hint if it has at most ``rows`` rows, else as it is, to be joined by a
+    shuffle. For stored tables of a few short columns: files say little about the size of such tables."""
+    return F.broadcast(table) if table.count() <= rows else table
+
+
 def join_hot(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join whose hot keys adaptive execution can split.
 
