@@ -1,5 +1,6 @@
 """Corpus operators on small invented rows, against plain Python versions of the same rules."""
 
+import random
 import re
 import zlib
 from collections import Counter
@@ -114,7 +115,32 @@ def test_repeated_lines_stay_once(spark, tables):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r.text for r in line_dedup.without_repeats(docs, tables).collect()}
     assert got[1] == rows[0][1] and got[3] is None and got[4] == ""
-    assert got[2].startswith("second own line\n") and line not in got[2]
+    assert got[2] == "second own line\n"  # the empty line stays
+
+
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+@pytest.mark.parametrize("size", [5, 10, 20, 40, 100])
+def test_every_near_copy_of_a_line_is_found(spark, tables, size):
+    # Made-up lines, each with a copy in which words were replaced, left out or added.
+    draw, rows = random.Random(size), []
+    for i in range(60):
+        line = ["".join(draw.choices("abcdefgh", k=draw.randint(2, 9))) for _ in range(size)]
+        copy = list(line)
+        for _ in range(draw.randint(1, size // 5)):
+            at = draw.randrange(len(copy))
+            copy[at:at + 1] = draw.choice([["new"], ["new"], [], [copy[at], "more"]])
+        if _edits(line, copy) <= 0.2 * max(len(line), len(copy)):
+            rows += [(2 * i, " ".join(line)), (2 * i + 1, " ".join(copy))]
+    got = {r.doc_id: r.text for r in line_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), tables).collect()}
+    assert len(rows) > 60 and got == {i: "" if i % 2 else t for i, t in rows}
 
 
 def test_packing_places_every_token_once(docs):
