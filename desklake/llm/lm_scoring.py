@@ -1,13 +1,11 @@
 """Language-model scores from a weighted backoff automaton.
 
-The model is a smoothed bigram model over word tokens. Each of the most frequent words is a state; an
-observed successor among them is an arc with its log-probability. A state's failure arc carries the
-backoff weight and leads to the root, which knows every word of the corpus by its smoothed frequency. A
-text is scored in one pass from left to right that carries the state and adds up the weights.
+The model is a smoothed bigram model over word tokens. Each word is a state; an observed successor is an
+arc with its probability. A state's failure arc carries the backoff weight and leads to the root, which
+knows every word of the corpus by its smoothed frequency.
 
-All counts cover all training documents. The automaton is bounded by the number of states and sent to
-every task; the word frequencies are not bounded, so each block of documents is joined with those of its
-own words only.
+All counts cover all words and word pairs of all training documents and stay in a distributed table. Each
+block of documents is joined with the counts of its own words and pairs only.
 
 Defined results: a NULL or empty text is one end token; words never seen in training share the mass that
 smoothing sets aside; repeated rows are scored alike; with no training documents every score is 0 for the
@@ -17,7 +15,6 @@ end token; extra columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desklake.llm.stored import Stored
-from desklake.llm.words import word_numbers
+from desklake.llm.words import mix, word_numbers
 from desklake.sources.tables import read_table
 
-#: Words with a state of their own; the automaton has at most STATES * STATES arcs.
-STATES = 1024
 DISCOUNT = 0.5
 #: Number of the token that ends every text.
 END = np.uint64(0)
+#: Number of the state that every text starts in.
+START = np.uint64(1)
 #: Text bytes per block of documents that is scored together.
 BLOCK_BYTES = 16 << 20
 #: Tokens counted at a time in a task.
@@ -47,123 +44,86 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, offsets[1:], END), offsets + np.arange(len(offsets))
 
 
-def _counted(documents: DataFrame, codes) -> DataFrame:
-    """``code, n`` summed over the documents; ``codes`` maps tokens and offsets to numbers to count."""
+def states(numbers: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The token before each one, ``START`` before the first of a text."""
+    before = np.concatenate(([START], numbers[:-1])) if len(numbers) else numbers
+    before[offsets[:-1]] = START
+    return before
+
+
+def pair_numbers(before: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """One number for each token and the one before it."""
+    return mix(mix(before + np.uint64(1)) + numbers)
+
+
+def _counted(documents: DataFrame) -> DataFrame:
+    """``code, n, before`` of all words, and of all word pairs, for which ``before`` is their first word."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush(held):
-            code, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(code.astype(np.uint64).view(np.int64)), pa.array(n)], ["code", "n"])
+            numbers, before = (np.concatenate(x) for x in zip(*held))
+            pairs, first, n = np.unique(pair_numbers(before, numbers), return_index=True, return_counts=True)
+            words, times = np.unique(np.append(numbers, before[before == START]), return_counts=True)
+            signed = lambda x: pa.array(x.view(np.int64))
+            yield pa.RecordBatch.from_arrays([signed(words), pa.array(times), pa.nulls(len(words), pa.int64())], ["code", "n", "before"])
+            yield pa.RecordBatch.from_arrays([signed(pairs), pa.array(n), signed(before[first])], ["code", "n", "before"])
         held = []
         for batch in batches:
-            held.append(codes(*tokens(batch.column(0))))
-            if sum(map(len, held)) >= COUNT_TOKENS:
-                yield flush(held)
+            numbers, offsets = tokens(batch.column(0))
+            held.append((numbers, states(numbers, offsets)))
+            if sum(len(x) for x, _ in held) >= COUNT_TOKENS:
+                yield from flush(held)
                 held = []
         if held:
-            yield flush(held)
-    return documents.select("text").mapInArrow(work, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-
-
-class Automaton(NamedTuple):
-    """``arcs[state, word]``: log10 probability of a successor, NaN where only the failure arc leads on.
-    ``fail[state]``: log10 backoff weight. State ``len(words)`` starts every text; the root is -1."""
-    words: np.ndarray
-    arcs: np.ndarray
-    fail: np.ndarray
-
-    def ids(self, numbers: np.ndarray) -> np.ndarray:
-        """Place of each token among the words with a state, or -1."""
-        if not len(self.words):
-            return np.full(len(numbers), -1)
-        at = np.minimum(np.searchsorted(self.words, numbers), len(self.words) - 1)
-        return np.where(self.words[at] == numbers, at, -1)
-
-    def score(self, ids: np.ndarray, root: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Log10 probability of each text. ``root`` holds the tokens' scores at the root. All texts take
-        their next step together, the longest first, so that finished ones drop off the end."""
-        lengths = np.diff(offsets)
-        order = np.argsort(-lengths, kind="stable")
-        at, lengths = offsets[:-1][order], lengths[order]
-        total, state = np.zeros(len(order)), np.full(len(order), len(self.words))
-        live = len(order)
-        for step in range(int(lengths[0]) if len(lengths) else 0):
-            live = int(np.searchsorted(-lengths[:live], -step, "left"))
-            place = at[:live] + step
-            word, now = ids[place], state[:live]
-            arc = np.where((now >= 0) & (word >= 0), self.arcs[now, word], np.nan)
-            back = np.where(now >= 0, self.fail[now], 0.0) + root[place]
-            total[:live] += np.where(np.isnan(arc), back, arc)
-            state[:live] = word
-        scores = np.empty(len(order))
-        scores[order] = total
-        return scores
-
-
-def build_automaton(training: DataFrame, counts: DataFrame, total: int, states: int = STATES, discount: float = DISCOUNT) -> Automaton:
-    """Count successors among the most frequent words and smooth them by absolute discounting."""
-    top = counts.orderBy(F.col("n").desc(), "code").limit(states).toPandas()
-    words = top["code"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    words, seen = words[order], top["n"].to_numpy(np.float64)[order]
-    size = len(words)
-    finder = Automaton(words, np.empty((0, 0)), np.empty(0))
-
-    def successors(numbers: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        ids = finder.ids(numbers)
-        before = np.concatenate(([size], ids[:-1])) if len(ids) else ids
-        before[offsets[:-1]] = size
-        both = (ids >= 0) & (before >= 0)
-        return before[both] * size + ids[both]
-
-    pairs = _counted(training, successors).toPandas()
-    state, word = np.divmod(pairs["code"].to_numpy(np.int64), max(size, 1))
-    n = pairs["n"].to_numpy(np.float64)
-    after = np.append(seen, max(training.count(), 1))
-    arcs, unigram = np.zeros((size + 1, max(size, 1))), np.maximum(seen - discount, 0) / max(total, 1)
-    arcs[state, word] = (n - discount) / after[state]
-    fail = np.maximum(1 - arcs.sum(axis=1), 1e-9)
-    with np.errstate(divide="ignore"):
-        known = arcs > 0
-        arcs = np.where(known, np.log10(arcs + fail[:, None] * (unigram if size else np.zeros(1))), np.nan)
-    return Automaton(words, arcs.astype(np.float32), np.log10(fail))
+            yield from flush(held)
+    return (documents.select("text").mapInArrow(work, "code long, n long, before long")
+            .groupBy("code").agg(F.sum("n").alias("n"), F.max("before").alias("before")))
 
 
 def score_texts(documents: DataFrame, held_out: Column, tables: Stored) -> DataFrame:
-    """Scores of all documents under a model of those that are not held out."""
+    """Scores of all documents under a model of those that are not held out, smoothed by absolute discounting."""
     documents = documents.select("doc_id", "text", held_out.alias("held_out"))
     training = documents.where(~F.col("held_out"))
-    counts = tables.keep(_counted(training, lambda numbers, offsets: numbers))
-    total, kinds = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("*")).first())
-    automaton = documents.sparkSession.sparkContext.broadcast(build_automaton(training, counts, total))
+    counts = tables.keep(_counted(training))
+    words, pairs = counts.where("before IS NULL"), counts.where("before IS NOT NULL")
+    total, kinds = (int(x or 0) for x in words.where(F.col("code") != int(START)).agg(F.sum("n"), F.count("*")).first())
+    after = pairs.groupBy(F.col("before").alias("code")).agg(F.count("*").alias("after"))
+    known = words.join(after, "code", "left").select("code", "n", "after").unionByName(pairs.select("code", "n", F.lit(None).cast("long").alias("after")))
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     dealt = documents.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))).repartition("block")
 
-    def block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def block_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             block = batch.column(0).to_numpy()
             for b in np.unique(block):
-                own = np.unique(tokens(batch.column(1).filter(pa.array(block == b)))[0]).view(np.int64)
+                numbers, offsets = tokens(batch.column(1).filter(pa.array(block == b)))
+                before = states(numbers, offsets)
+                own = np.unique(np.concatenate([numbers, before, pair_numbers(before, numbers)])).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), b)), pa.array(own)], ["block", "code"])
 
-    needed = dealt.select("block", "text").mapInArrow(block_words, "block long, code long").join(counts, "code")
+    needed = dealt.select("block", "text").mapInArrow(block_codes, "block long, code long").join(known, "code")
 
     def score_block(docs: pa.Table, known: pa.Table) -> pa.Table:
         codes, first = np.unique(known["code"].to_numpy().view(np.uint64), return_index=True)
-        seen = np.append(known["n"].to_numpy()[first], 0).astype(np.float64)
+        seen, after = (np.append(known[c].fill_null(0).to_numpy()[first], 0).astype(np.float64) for c in ("n", "after"))
         numbers, offsets = tokens(docs["text"].combine_chunks())
-        at = np.searchsorted(codes, numbers)
-        hit = np.append(codes, END)[at] == numbers
-        n = seen[np.where(hit & (at < len(codes)), at, len(codes))]
+        before = states(numbers, offsets)
+
+        def places(wanted: np.ndarray) -> np.ndarray:
+            at = np.searchsorted(codes, wanted)
+            return np.where((np.append(codes, END)[at] == wanted) & (at < len(codes)), at, len(codes))
+
+        n, state, both = seen[places(numbers)], places(before), seen[places(pair_numbers(before, numbers))]
         sums = lambda x: np.add.reduceat(x, offsets[:-1]) if len(x) else np.zeros(0)
         unseen = DISCOUNT * kinds / total if total else 1.0
-        root = np.log10(np.where(n > 0, (n - DISCOUNT) / max(total, 1), unseen))
-        model = automaton.value
+        root = np.where(n > 0, (n - DISCOUNT) / max(total, 1), unseen)
+        left = np.maximum(seen[state], 1)
+        arc, fail = np.maximum(both - DISCOUNT, 0) / left, np.where(seen[state] > 0, DISCOUNT * after[state] / left, 1)
         rows = len(offsets) - 1
         return pa.table({
             "doc_id": docs["doc_id"], "held_out": docs["held_out"], "n_tokens": np.diff(offsets),
             "n_known": sums((n > 0).astype(np.int64)), "train_tokens": np.full(rows, total),
-            "base_score": sums(np.log10((n + 1) / (total + kinds + 1))), "score": model.score(model.ids(numbers), root, offsets)})
+            "base_score": sums(np.log10((n + 1) / (total + kinds + 1))), "score": sums(np.log10(arc + fail * root))})
 
     return dealt.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(score_block, RESULT)
 

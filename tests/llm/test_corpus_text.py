@@ -191,6 +191,15 @@ def test_language_model_counts_and_gains(spark, docs, tables):
     assert rows[1].score > rows[1].base_score and all(r.score <= 1e-6 for r in rows.values())
 
 
+def test_pairs_of_rare_words_count_in_a_large_vocabulary(spark, tables):
+    # Made-up words: 3,000 frequent ones, and two pairs of rarer ones.
+    frequent = " ".join(f"f{i}" for i in range(3000))
+    rows = [(i, frequent) for i in range(4)] + [(4, "rare pair"), (5, "other couple"), (6, "rare pair"), (7, "rare couple")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.score for r in lm_scoring.score_texts(docs, F.col("doc_id") > 5, tables).collect()}
+    assert got[6] > got[7] + 1
+
+
 @pytest.mark.parametrize("work", [
     lambda d, t: quality_rules.judge(d), lambda d, t: jaccard_join.near_duplicates(d, t), lambda d, t: line_dedup.without_repeats(d, t),
     lambda d, t: lm_scoring.score_texts(d, F.lit(False), t), lambda d, t: packing.packed(d, packing.ranks_path())])
