@@ -115,7 +115,8 @@ def score_texts(documents: DataFrame, held_out: Column, tables: Stored) -> DataF
 
         n, state, both = seen[places(numbers)], places(before), seen[places(pair_numbers(before, numbers))]
         sums = lambda x: np.add.reduceat(x, offsets[:-1]) if len(x) else np.zeros(0)
-        unseen = DISCOUNT * kinds / total if total else 1.0
+        # The possible unseen words share the reserved mass; they are taken to be one more than the known ones.
+        unseen = DISCOUNT * kinds / (kinds + 1) / total if total else 1.0
         root = np.where(n > 0, (n - DISCOUNT) / max(total, 1), unseen)
         left = np.maximum(seen[state], 1)
         arc, fail = np.maximum(both - DISCOUNT, 0) / left, np.where(seen[state] > 0, DISCOUNT * after[state] / left, 1)

@@ -200,6 +200,12 @@ def test_pairs_of_rare_words_count_in_a_large_vocabulary(spark, tables):
     assert got[6] > got[7] + 1
 
 
+def test_invented_words_score_below_known_ones(spark, docs, tables):
+    more = spark.createDataFrame([(90, "w10 w20 w30", 1, "s"), (91, "zorgul blimfa quonk", 1, "s")], SCHEMA)
+    got = {r.doc_id: r.score for r in lm_scoring.score_texts(docs.unionByName(more), F.col("doc_id") >= 90, tables).collect()}
+    assert got[91] < got[90]
+
+
 @pytest.mark.parametrize("work", [
     lambda d, t: quality_rules.judge(d), lambda d, t: jaccard_join.near_duplicates(d, t), lambda d, t: line_dedup.without_repeats(d, t),
     lambda d, t: lm_scoring.score_texts(d, F.lit(False), t), lambda d, t: packing.packed(d, packing.ranks_path())])
