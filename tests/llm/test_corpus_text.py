@@ -118,6 +118,12 @@ def test_repeated_lines_stay_once(spark, tables):
     assert got[2] == "second own line\n"  # the empty line stays
 
 
+def test_lines_that_differ_in_numbers_stay(spark, tables):
+    text = "12\n2024\nprice 5\nprice 70\n1 2 3 4\n5 6 7 8"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert line_dedup.without_repeats(docs, tables).first().text == text
+
+
 def _edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
