@@ -67,17 +67,27 @@ def fitting_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     return chain
 
 
-def declared_target(html: Column, url: Column) -> Column:
-    """Absolute address that a page's canonical link or refresh redirect names, else NULL."""
-    html = F.coalesce(html, F.lit(""))
-    canonical = F.regexp_extract(F.regexp_extract(html, r"(?i)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>", 0),
-                                 r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    refresh = F.regexp_extract(F.regexp_extract(html, r"(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>", 0),
-                               r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    target = F.when(canonical != "", canonical).when(refresh != "", refresh)
+def resolved(target: Column, url: Column) -> Column:
+    """Absolute address of a link on the page ``url``; NULL if it has none, as for ``mailto:``."""
     site = F.regexp_extract(F.coalesce(url, F.lit("")), r"^[^/?#]*://[^/?#]*", 0)
-    return F.when(target.startswith("//"), F.concat(F.lit("http:"), target)).when(
-        target.startswith("/"), F.concat(site, target)).when(target.contains("://"), target)
+    folder = F.regexp_extract(path_of(url), r"^/(.*/)?", 1)
+    steps = F.split(F.concat(folder, F.regexp_extract(target, r"^[^?#]*", 0)), "/")
+    walked = F.aggregate(steps, F.array().cast("array<string>"), lambda done, s: F.when(s == ".", done).when(
+        s == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).otherwise(F.concat(done, F.array(s))))
+    below = F.concat(site, F.lit("/"), F.array_join(walked, "/"), F.regexp_extract(target, r"[?#].*$", 0))
+    return (F.when(target.startswith("//"), F.concat(F.lit("http:"), target)).when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+            .when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:") | (site == ""), None).when(target.startswith("/"), F.concat(site, target))
+            .when(target.rlike("^[?#]"), F.concat(site, path_of(url), target)).otherwise(below))
+
+
+def declared_targets(html: Column, url: Column) -> Column:
+    """Absolute addresses that a page's canonical links and refresh redirects name."""
+    html = F.coalesce(html, F.lit(""))
+    named = lambda tag, link: F.transform(F.regexp_extract_all(html, F.lit(tag), 0), lambda t: F.regexp_extract(t, link, 1))
+    canonical = named(r"(?i)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>", r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)")
+    refresh = named(r"(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>", r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)")
+    found = F.filter(F.concat(canonical, refresh), lambda t: t != "")
+    return F.filter(F.transform(found, lambda t: resolved(t, url)), lambda t: t.isNotNull())
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule], tables: Stored, redirects: DataFrame | None = None) -> DataFrame:
@@ -88,12 +98,11 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], tables: Stored, redirects
     """
     url = F.col("url")
     slim = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), address_of(url).alias("address"),
-                        declared_target(F.col("html"), url).alias("target"))
+                        declared_targets(F.col("html"), url).alias("targets"))
     fit = fitting_rule(F.col("host"), F.col("path"), rules)
-    slim = tables.keep(slim.select("page_id", "host", "path", "address", address_of(F.col("target")).alias("target"),
-                                   F.col("target").isNotNull().alias("linked"), fit.alias("fit"))
+    slim = tables.keep(slim.select("page_id", "host", "path", "address", "targets", fit.alias("fit"))
                        .select("*", "fit.rule", "fit.verdict").drop("fit"))
-    links = slim.where("linked").select(F.col("address").alias("source"), "target")
+    links = slim.select(F.col("address").alias("source"), F.explode("targets").alias("target")).withColumn("target", address_of(F.col("target")))
     if redirects is not None:
         links = links.unionByName(redirects.select(address_of(F.col("source")).alias("source"),
                                                    address_of(F.col("target")).alias("target")))

@@ -20,6 +20,16 @@ def test_blocks_follow_redirects_unless_allowed(spark):
     assert got[7] == got[8] == (None, "allow") and got[9] == (None, "allow")  # an empty path has no leading slash
 
 
+def test_all_declared_links_join_addresses(spark):
+    refresh = '<meta http-equiv="refresh" content="0; url={}">'.format
+    rows = [(1, "http://bad.net/x", None), (2, "http://one.com/a/b", '<link rel="canonical" href="http://one.com/c">' + refresh("http://bad.net/x")),
+            (3, "http://one.com/a/start", refresh("b")), (4, "http://one.com/a/d/e?q=1", refresh("../b")), (5, "http://one.com", refresh("./a/b")),
+            (6, "http://one.com/f", refresh("mailto:b"))]
+    got = {r.page_id: r.verdict for r in url_filters.judge_urls(
+        spark.createDataFrame(rows, "page_id long, url string, html string"), url_filters.RULES, Stored(spark, "test")).collect()}
+    assert got == {1: "block", 2: "block", 3: "block", 4: "block", 5: "block", 6: "allow"}
+
+
 def test_archives_round_trip_with_segments(spark, tmp_path):
     # Invented payloads: record separators inside, several segments, copies, characters cut between segments.
     long = "é\r\n\r\nWARC/1.1\r\n" * 9000
