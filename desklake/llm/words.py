@@ -44,8 +44,9 @@ def word_numbers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_spans(texts)[:2]
 
 
-def word_spans(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """As ``word_numbers``, and the bytes of all texts in lower case with each word's start and end."""
+def word_spans(texts: pa.Array, gap: np.ndarray = _SPACE) -> tuple[np.ndarray, ...]:
+    """As ``word_numbers``, and the bytes of all texts in lower case with each word's start and end. ``gap`` tells of
+    each byte whether it parts words."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -55,7 +56,7 @@ def word_spans(texts: pa.Array) -> tuple[np.ndarray, ...]:
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
-    inside = ~_SPACE[data]
+    inside = ~gap[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = np.concatenate(([False], inside[:-1])) if len(data) else inside
