@@ -32,9 +32,11 @@ from pyspark.sql import functions as F
 from desklake.sources.tables import read_table
 
 #: Encoded words that a worker remembers at most, and the longest word among them.
-REMEMBERED, LONGEST_REMEMBERED = 400_000, 64
+REMEMBERED, LONGEST_REMEMBERED = 150_000, 64
 #: Characters of a text encoded at a time; a slice ends at white space.
 SLICE = 1 << 16
+#: Documents handled together in a task.
+ROWS = 500
 
 _WORD, _SPACE = re.compile(r"[^\t-\r ]+"), re.compile(r"[\t-\r ]")
 _UNITS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -165,11 +167,17 @@ def vocabulary(file: str) -> Vocabulary:
     return Vocabulary(file)
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            yield batch.slice(at, ROWS)
+
+
 def encoded(documents: DataFrame, file: str) -> DataFrame:
     """``doc_id, ids`` (little-endian 32-bit numbers) of every document."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(file)
-        for batch in batches:
+        for batch in slices(batches):
             ids = [b"".join(words.encode(text.as_py())) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
     return documents.select("doc_id", "text").mapInArrow(work, "doc_id long, ids binary")
@@ -182,7 +190,7 @@ def decoded(tokens: DataFrame, file: str) -> DataFrame:
         return "".join([decoder.feed(ids[at:at + 4 * SLICE]) for at in range(0, len(ids), 4 * SLICE)]) + decoder.close()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = pa.array([text_of(ids.as_py()) for ids in batch.column(1)], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), texts], ["doc_id", "ids", "text"])
     return tokens.select("doc_id", "ids").mapInArrow(work, "doc_id long, ids binary, text string")
