@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desklake.functions import quality
 from desklake.functions.numbers import round_columns
 from desklake.operators import lookups, runs
-from desklake.operators.contracts import parse_text
+from desklake.operators.contracts import Contract, parse_text
 from desklake.operators.contracts import select_by_version as keep_fields_of_version
 from desklake.schemas import DEAL_CHANGES, FORWARD_CURVES, TRADE_LISTING
+from desklake.session import new_job_dir
 from desklake.sources import feed_files as ff
-from desklake.sources.listing import FULL, NEW, load_plan
+from desklake.sources.loads import TYPED, FeedStore, file_audit
 from desklake.sources.tables import read_table
 
 DEAL_FEED, LISTING_FEED, CURVE_FEED = "deal_changes", "trade_listing", "forward_curves"
@@ -55,49 +57,22 @@ def feed_csv_infer_union(spark: SparkSession, base: str, folder: str = CURVE_FEE
     return ff.infer_union(feed_records(spark, base, folder))
 
 
-def deal_changes_typed_of(records: DataFrame) -> DataFrame:
-    """Typed deal-change records in contract order, lower-case names."""
-    return ff.type_aligned(ff.align(records, DEAL_CHANGES.names), DEAL_CHANGES)
+def typed_rows(records: DataFrame, contract: Contract, missing: str | None = "") -> DataFrame:
+    """``path, record_number`` and the contract's columns, typed and in lower case. Text columns that a file
+    lacks hold ``missing``."""
+    aligned = ff.align(records, contract.names, F.lit(missing).cast("string"))
+    return aligned.select("path", "record_number", *[
+        (F.col(f.name) if f.dtype == "string" else parse_text(F.col(f.name), f)).alias(f.name.lower()) for f in contract.fields])
 
 
 def deal_changes_typed(spark: SparkSession, base: str) -> DataFrame:
     """New, amended and cancelled deal records typed by the feed contract."""
-    return deal_changes_typed_of(feed_records(spark, base, DEAL_FEED))
-
-
-def load_deal_changes(files: DataFrame, typed_path: str, error_path: str, header_path: str,
-                      previous_listing: DataFrame | None = None) -> bool:
-    """The ingest job: append typed records, write the error log, replace the header log.
-
-    With ``previous_listing`` (path, size, modified of the files already loaded) only new files are
-    added, unless a loaded file has changed or is gone: then all current files are read again and
-    replace the three tables. The header log always holds one row per current file. The files are
-    parsed once (persisted) and feed all three outputs. Returns whether anything was written.
-    """
-    files, mode, header_mode = ff.in_folder(files, DEAL_FEED), "append", "overwrite"
-    if previous_listing is not None:
-        plan = load_plan(files.select("path", "size", "modified"), ff.in_folder(previous_listing, DEAL_FEED))
-        if plan.where(F.col("mode") == FULL).isEmpty():
-            files, header_mode = files.join(plan.where(F.col("status") == NEW).select("path"), "path", "left_semi"), "append"
-        else:
-            mode = "overwrite"
-    if mode == "append" and files.isEmpty():
-        return False
-    records = ff.tokenize(files).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        deal_changes_typed_of(records).write.mode(mode).parquet(typed_path)
-        ff.error_log(records).write.mode(mode).parquet(error_path)
-        ff.header_log(records).write.mode(header_mode).parquet(header_path)
-    finally:
-        records.unpersist()
-    return True
+    return typed_rows(feed_records(spark, base, DEAL_FEED), DEAL_CHANGES).drop("path", "record_number")
 
 
 def trade_listing_typed_of(records: DataFrame) -> DataFrame:
     """Trade-listing records typed, with ``path`` and ``record_number`` kept and trader ids lower-cased."""
-    aligned = ff.align(records, TRADE_LISTING.names)
-    cols = [parse_text(F.col(f.name), f).alias(f.name.lower()) for f in TRADE_LISTING.fields]
-    return aligned.select("path", "record_number", *cols).withColumn("trader", F.lower("trader"))
+    return typed_rows(records, TRADE_LISTING).withColumn("trader", F.lower("trader"))
 
 
 def parse_dirty_fields(spark: SparkSession, base: str) -> DataFrame:
@@ -162,3 +137,65 @@ def deal_changes(spark: SparkSession, base: str) -> DataFrame:
                                                        "trader": "trader"}, "portfolio_attributes")
     x = x.withColumnRenamed("portfolio_attributes_refdata_datetime", "refdata_datetime")
     return round_columns(x, ["notional"])
+
+
+#: Every feed's contract, and how its file records become typed rows.
+FEED_LOADS = {
+    DEAL_FEED: (DEAL_CHANGES, lambda records: typed_rows(records, DEAL_CHANGES)),
+    LISTING_FEED: (TRADE_LISTING, trade_listing_typed_of),
+    CURVE_FEED: (FORWARD_CURVES.upto(1), lambda records: typed_rows(records, FORWARD_CURVES.upto(1), missing=None)),
+}
+
+
+def feed_store(spark: SparkSession, root: str, feed: str) -> FeedStore:
+    """The typed table and logs of a feed kept under ``root``."""
+    return FeedStore(spark, f"{root}/{feed}", FEED_LOADS[feed][1])
+
+
+def load_feeds(spark: SparkSession, files: DataFrame, root: str) -> dict[str, FeedStore]:
+    """The ingest job: bring the typed table and the logs of every feed in line with the current files."""
+    stores = {feed: feed_store(spark, root, feed) for feed in FEED_LOADS}
+    for feed, store in stores.items():
+        store.load(ff.in_folder(files, feed))
+    return stores
+
+
+def deal_changes_loaded(spark: SparkSession, drops: list[DataFrame], root: str) -> DataFrame:
+    """The typed deal changes after loading one file drop after the other."""
+    store = feed_store(spark, root, DEAL_FEED)
+    for files in drops:
+        store.load(ff.in_folder(files, DEAL_FEED))
+    return store.read(TYPED)
+
+
+def feed_load_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Load the files of all feeds, and say of every file what was loaded, what was rejected and how its header
+    departs from the feed's contract."""
+    stores = load_feeds(spark, read_table(spark, base, "feed_files"), new_job_dir(spark, "feed_loads"))
+    audits = [file_audit(store, FEED_LOADS[feed][0].names).withColumn("feed", F.lit(feed)) for feed, store in stores.items()]
+    return reduce(DataFrame.unionByName, audits).select("path", "feed", "status", "records", "loaded", "rejected", "missing_columns",
+                                                        "extra_columns")
+
+
+def deal_book_of(messages: DataFrame) -> DataFrame:
+    """The state of every deal after all its messages, whatever order the files came in.
+
+    Files may lack columns, so each term comes from the last message that states it.
+    """
+    order = F.struct("run_datetime", "version", "tran_number", "path", "record_number")
+    terms = ["version", "portfolio", "internal_bu", "external_bu", "trader", "trade_date", "instrument_type", "buy_sell", "notional",
+             "price", "currency"]
+    watched = ["portfolio", "external_bu", "trader", "notional", "price", "currency"]
+    stated = lambda c: F.when((F.col(c).cast("string") != ""), order)
+    first = [F.min_by(c, stated(c)).alias(f"first_{c}") for c in watched]
+    deals = messages.where("deal_number IS NOT NULL").groupBy("deal_number").agg(
+        F.max_by("action", order).alias("action"), *[F.max_by(c, stated(c)).alias(c) for c in terms], *first,
+        F.min("run_datetime").alias("first_run"), F.max("run_datetime").alias("last_run"), F.count("*").alias("messages"))
+    changed = F.array_compact(F.array(*[F.when(F.col(c) != F.col(f"first_{c}"), F.lit(c)) for c in watched]))
+    status = F.when(F.col("action") == "Cancelled", "cancelled").otherwise("live")
+    return deals.select("deal_number", status.alias("status"), *terms, "first_run", "last_run", "messages", changed.alias("changed_columns"))
+
+
+def deal_book(spark: SparkSession, base: str) -> DataFrame:
+    """Current terms and status of every deal in the deal-change files."""
+    return deal_book_of(typed_rows(feed_records(spark, base, DEAL_FEED), DEAL_CHANGES))

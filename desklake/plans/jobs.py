@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from desklake.operators import history, runs
 from desklake.plans import feeds, pnl, risk
-from desklake.schemas import FORWARD_CURVES
-from desklake.sources import feed_files
 from desklake.session import new_job_dir
+from desklake.sources import feed_files
+from desklake.sources.loads import TYPED
 from desklake.sources.tables import read_table
 
 
@@ -66,14 +66,13 @@ def deal_pnl_job(spark: SparkSession, base: str, out: str, loaded_at: dt.datetim
 
 
 def forward_curves_job(spark: SparkSession, base: str, out: str, loaded_at: dt.datetime) -> dict:
-    """Rebuild the typed curve table from all files, then merge the latest runs into the curve
-    history by valuation date."""
-    records = feeds.feed_records(spark, base, feeds.CURVE_FEED)
-    typed = feed_files.type_aligned(feed_files.drift_union(records), FORWARD_CURVES.upto(1))
-    path = _replace(typed, f"{out}/forward_curves_typed")
-    history.store_merge(spark.read.parquet(path), f"{out}/forward_curves_history", ["valuation_date"],
-                        "run_datetime", loaded_at)
-    return {"typed": path, "history": f"{out}/forward_curves_history"}
+    """Bring the typed curve table and its logs in line with the curve files, then merge the latest runs
+    into the curve history by valuation date."""
+    store = feeds.feed_store(spark, f"{out}/feeds", feeds.CURVE_FEED)
+    store.load(feed_files.in_folder(read_table(spark, base, "feed_files"), feeds.CURVE_FEED))
+    typed = store.read(TYPED).drop("path", "record_number")
+    history.store_merge(typed, f"{out}/forward_curves_history", ["valuation_date"], "run_datetime", loaded_at)
+    return {"typed": store.root, "history": f"{out}/forward_curves_history"}
 
 
 def exposure_monthly_job(spark: SparkSession, base: str, out: str) -> dict:

@@ -57,15 +57,15 @@ def restatement_report_of(feeds: dict[str, tuple[DataFrame, str, str]], loaded_b
 
 
 def restatement_report(spark: SparkSession, base: str,
-                       loaded_before: dt.datetime = dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc),
-                       report_date: dt.date = dt.date(2023, 7, 1)) -> DataFrame:
+                       loaded_before: dt.datetime = dt.datetime(2023, 1, 24, tzinfo=dt.timezone.utc),
+                       report_date: dt.date = dt.date(2023, 1, 24)) -> DataFrame:
     """Every later run restating a day already loaded, per feed."""
     return restatement_report_of(feed_dates(spark, base), loaded_before, report_date)
 
 
 def restatement_detect(spark: SparkSession, base: str,
-                       loaded_before: dt.datetime = dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc),
-                       report_date: dt.date = dt.date(2023, 7, 1)) -> DataFrame:
+                       loaded_before: dt.datetime = dt.datetime(2023, 1, 24, tzinfo=dt.timezone.utc),
+                       report_date: dt.date = dt.date(2023, 1, 24)) -> DataFrame:
     """Restatements of the portfolio P&L feed."""
     feeds = {"pnl_portfolio": (read_table(spark, base, "pnl_portfolio"), "reval_date", "run_datetime")}
     return restatement_report_of(feeds, loaded_before, report_date)
@@ -90,11 +90,13 @@ SELECT feed, run_datetime, valuation_date, count(*) AS row_count, TIMESTAMPTZ '2
 FROM f GROUP BY ALL"""
 
 _RESTATEMENTS = """
-, c AS (SELECT feed, valuation_date, run_datetime, run_datetime < TIMESTAMPTZ '2023-07-01 00:00:00+00' AS loaded,
+, c AS (SELECT feed, valuation_date, run_datetime, run_datetime < TIMESTAMPTZ '2023-01-24 00:00:00+00' AS loaded,
                count(*) AS n
         FROM f WHERE valuation_date IS NOT NULL AND run_datetime IS NOT NULL GROUP BY ALL)
 SELECT i.feed, i.valuation_date AS reval_date, i.run_datetime AS incoming_run, i.n AS incoming_rows,
-       o.run_datetime AS loaded_run, o.n AS loaded_rows, 'restated' AS message, DATE '2023-07-01' AS report_date
+       o.run_datetime AS loaded_run, o.n AS loaded_rows,
+       'run ' || strftime(i.run_datetime, '%Y-%m-%d %H:%M:%S') || ' restates ' || i.valuation_date || ' already loaded by run ' ||
+       strftime(o.run_datetime, '%Y-%m-%d %H:%M:%S') AS message, DATE '2023-01-24' AS report_date
 FROM c i JOIN c o ON i.feed = o.feed AND i.valuation_date = o.valuation_date AND NOT i.loaded AND o.loaded
  AND i.run_datetime > o.run_datetime"""
 

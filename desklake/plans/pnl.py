@@ -167,10 +167,8 @@ def round_to_long_query(spark: SparkSession, base: str) -> DataFrame:
     return out.select("deal_num", "run_datetime", "reval_date", "dtd_pf_ccy", "mtd_pf_ccy", "ytd_pf_ccy")
 
 
-#: Looked-up columns of deal P&L, with the table each comes from, in message order.
-DEAL_LOOKUP_CHECKS = [("counterparty", "counterparties"), ("legal_entity", "counterparties"),
-                      ("bench", "portfolio_attributes"), ("team", "portfolio_attributes"),
-                      ("strategy", "portfolio_attributes"), ("trader", "portfolio_attributes")]
+#: Looked-up columns of deal P&L in message order. Readers know the desk lookup by one name, so all messages use it.
+DEAL_LOOKUP_CHECKS = [(c, "portfolio_attributes") for c in ["bench", "strategy", "team", "trader", "counterparty", "legal_entity"]]
 
 
 def pnl_by_deal_of(deals: DataFrame, parties: DataFrame, attributes: DataFrame) -> DataFrame:

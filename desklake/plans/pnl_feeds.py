@@ -95,13 +95,12 @@ PNL_ADJUSTMENTS = FeedSpec("pnl_adjustments", "reval_date", Contract(
     + _renamed([(f"{p}_adj_value_{c}", f"{p}_adj_value_{c}") for p in ["daily", "monthly", "yearly"]
                 for c in ["pfolio_ccy", "adj_ccy"]])))
 
-#: Delta and gamma P&L impact per curve grid point, with desk attributes and status.
+#: Delta and gamma P&L impact per curve grid point, with desk attributes and status. Price changes stay unrounded.
 PNL_EXPLAIN_GRID = FeedSpec("pnl_explain_grid", "reval_date", Contract(
     _ids("reval_date", [("portfolio", "portfolio"), ("curve", "index_name"), ("grid_point", "grid_point_name")])
     + (Field("grid_start_date", "date", source="grid_start"), Field("grid_end_date", "date", source="grid_end"))
-    + _renamed([("delta_impact", "delta_pnl"), ("gamma_impact", "gamma_pnl"), ("price_change", "price_move")],
-               rounding=True)
-    + DESK_FIELDS), desk_key="portfolio")
+    + _renamed([("delta_impact", "delta_pnl"), ("gamma_impact", "gamma_pnl")], rounding=True)
+    + (Field("price_change", "double", source="price_move"),) + DESK_FIELDS), desk_key="portfolio")
 
 #: Causes of the day's P&L: published name -> stored column.
 IMPACTS = {"delta_pnl": "impact_of_delta", "gamma_pnl": "impact_of_gamma", "vega_pnl": "impact_of_vega", "theta_pnl": "theta",

@@ -200,7 +200,7 @@ def _cell_type(v: Column) -> Column:
     return (F.when(t.rlike(_INT), 0).when(t.rlike(_LONG), 1).when(t.rlike(_TOO_LONG), 6)
             .when(t.rlike(_DOUBLE), 2)
             .when(t.rlike(_DATE) & F.try_to_date(t, "yyyy-MM-dd").isNotNull(), 3)
-            .when(t.rlike(_TIMESTAMP), 4).when(F.lower(t).isin("true", "false"), 5).otherwise(6))
+            .when(t.rlike(_TIMESTAMP) & F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull(), 4).when(F.lower(t).isin("true", "false"), 5).otherwise(6))
 
 
 def _common(a: str, b: str) -> str:

@@ -54,3 +54,11 @@ def table_glob(base: str, name: str) -> str:
     """A glob naming exactly one stored table file, usable as a file-stream source path (a plain
     file path is not accepted there; a glob is)."""
     return f"{base.rstrip('/')}/{{{name}.parquet}}"
+
+
+def child_folders(spark: SparkSession, path: str, pattern: str = "[!_.]*") -> list[str]:
+    """Names of what lies in a folder of the session's file systems and matches ``pattern``; none if there is no
+    such folder."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{pattern}")
+    found = target.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(target)
+    return [status.getPath().getName() for status in found or []]

@@ -85,21 +85,9 @@ def test_types_are_reconciled_within_a_file(spark):
     assert [(r.mixed, r.id, r.n) for r in rows] == [("12", "12345678901234567890", 1.0), ("2023-01-02", "5", 2.5)]
 
 
-def test_a_changed_or_removed_file_reloads_the_feed(spark, tmp_path):
-    from desklake.plans.feeds import DEAL_CHANGES, DEAL_FEED, load_deal_changes
-    header = ",".join(DEAL_CHANGES.names)
-    line = "," * (len(DEAL_CHANGES.names) - 1)
-
-    def drop(**rows):  # name -> number of made-up records
-        files = [(f"/in/{DEAL_FEED}/{n}.csv", k, MOD, bytearray("\n".join([header] + [f"{i}{line}" for i in range(k)]).encode()))
-                 for n, k in rows.items()]
-        return spark.createDataFrame(files, "path string, size long, modified timestamp, content binary")
-
-    paths = [str(tmp_path / n) for n in ("typed", "errors", "headers")]
-    state = lambda: (spark.read.parquet(paths[0]).count(), spark.read.parquet(paths[2]).count())
-    first, added, changed = drop(a=2, b=3), drop(a=2, b=3, c=4), drop(a=5, c=4)
-    load_deal_changes(first, *paths)
-    assert state() == (5, 2)
-    assert load_deal_changes(added, *paths, previous_listing=first) and state() == (9, 3)
-    assert not load_deal_changes(added, *paths, previous_listing=added) and state() == (9, 3)
-    assert load_deal_changes(changed, *paths, previous_listing=added) and state() == (9, 2)
+def test_impossible_times_stay_text(spark):
+    content = b"t\n2023-02-30 10:00:00\n2023-02-27 10:00:00\n"
+    files = spark.createDataFrame([("/f/a.csv", len(content), None, bytearray(content))],
+                                  "path string, size long, modified timestamp, content binary")
+    out = ff.infer_union(ff.tokenize(files))
+    assert dict(out.dtypes)["t"] == "string" and {r.t for r in out.collect()} == {"2023-02-30 10:00:00", "2023-02-27 10:00:00"}

@@ -41,12 +41,12 @@ def test_ingest_jobs_write_nothing_without_new_input(spark, data_dir, tmp_path):
     from desklake.plans import feeds, risk
     files = spark.read.parquet(f"{data_dir}/sf0.001/feed_files.parquet")
     out = str(tmp_path)
-    assert feeds.load_deal_changes(files, f"{out}/typed", f"{out}/errors", f"{out}/headers")
-    first = spark.read.parquet(f"{out}/typed").count()
-    assert first == feeds.deal_changes_typed(spark, f"{data_dir}/sf0.001").count()
-    listing = files.select("path", "size", "modified")
-    assert not feeds.load_deal_changes(files, f"{out}/typed", f"{out}/errors", f"{out}/headers", previous_listing=listing)
-    assert spark.read.parquet(f"{out}/typed").count() == first
+    stores = feeds.load_feeds(spark, files, out)
+    deals = stores[feeds.DEAL_FEED]
+    assert deals.read("typed").count() == feeds.deal_changes_typed(spark, f"{data_dir}/sf0.001").count()
+    held = {feed: {r.part for r in store.manifest().collect()} for feed, store in stores.items()}
+    again = feeds.load_feeds(spark, files, out)
+    assert held == {feed: {r.part for r in store.manifest().collect()} for feed, store in again.items()}
     raw = spark.read.parquet(f"{data_dir}/sf0.001/risk_summary_raw.parquet")
     assert risk.append_risk_summary_typed(raw, f"{out}/risk_typed")
     assert not risk.append_risk_summary_typed(raw.where("false"), f"{out}/risk_typed")
