@@ -20,6 +20,7 @@ from desklake.operators.joins import null_safe_on, sized_broadcast
 from desklake.operators.runs import latest_run
 from desklake.operators.sets import except_keys
 from desklake.session import ensure_checkpoint_dir
+from desklake.sources.tables import child_folders
 
 STAMP = "hist_datetime"
 
@@ -135,3 +136,13 @@ def read_history(spark: SparkSession, path: str, schema=None, columns: list[str]
         reader = reader.schema(schema)
     df = reader.parquet(path)
     return df.select(*columns) if columns else df
+
+
+def newest_dates(spark: SparkSession, path: str, n: int, date_col: str, schema=None) -> DataFrame:
+    """All rows of the ``n`` newest dates of a history partitioned by ``date_col`` alone.
+
+    The dates come from the names of the partitions, so only the files of those dates are read.
+    """
+    stored = read_history(spark, path, schema)
+    names = [name.removeprefix(f"{date_col}=") for name in child_folders(spark, path, f"{date_col}=[0-9]*")]
+    return stored.where(F.col(date_col).isin([dt.date.fromisoformat(name) for name in sorted(names)[-n:]]))

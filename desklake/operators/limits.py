@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from desklake.functions import dates
 from desklake.operators import lookups
+from desklake.operators.joins import in_force
 
 #: Lagged oil indices: risk factor, name of its weight parameter, lag in months.
 LAG_LEGS = [("JCC", "M1", 1), ("JCC", "M2", 2), ("JLC", "M4", 4), ("JLC", "M5", 5)]
@@ -54,8 +55,11 @@ def hub_mirror(df: DataFrame, params: DataFrame, scaled: list[str], parameter_ty
                date_col: str = "analysis_date") -> DataFrame:
     """Every row, plus one copy per hub parameter in force for its index, with ``scaled`` columns
     multiplied by the parameter and the risk factor set to the parameter type."""
-    copies = lookups.effective_lookup(df, params, name_col, "name", date_col, {"__hub": "value"},
-                                      how="inner", ref_filter=F.col("parameter_type") == parameter_type)
-    copies = copies.withColumns({c: F.col(c) * F.col("__hub") for c in scaled})
-    copies = copies.withColumn(factor_col, F.lit(parameter_type)).drop("__hub")
-    return df.unionByName(copies.select(*df.columns))
+    own = params.where(F.col("parameter_type") == parameter_type).groupBy(F.col("name").alias("__name")).agg(
+        F.collect_list(F.struct("value", "start_date", "end_date")).alias("__hubs"))
+    # The row itself comes first, then a copy for each hub, so the rows are read once.
+    held = F.filter("__hubs", lambda hub: in_force(F.col(date_col), hub["start_date"], hub["end_date"]))
+    itself = F.array(F.lit(None).cast("struct<value:double,start_date:date,end_date:date>"))
+    x = df.join(own, df[name_col] == own["__name"], "left").withColumn("__hub", F.explode(F.concat(itself, F.coalesce(held, F.array()))))
+    changed = {c: F.col(c) * F.col("__hub.value") for c in scaled} | {factor_col: F.lit(parameter_type)}
+    return x.withColumns({c: F.when(F.col("__hub").isNotNull(), v).otherwise(F.col(c)) for c, v in changed.items()}).select(*df.columns)

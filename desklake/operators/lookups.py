@@ -150,6 +150,13 @@ def missing_rates(with_rate: DataFrame, from_col: str, to_col: str, rate_col: st
     return pairs
 
 
+def required_rate(from_col: str, to_col: str, rate_col: str) -> Column:
+    """The rate, or an error naming the unit pair that has none, raised when the row is computed."""
+    name = lambda c: F.coalesce(F.col(c), F.lit("NULL"))
+    message = F.concat(F.lit("no conversion rate for unit pair: "), name(from_col), F.lit(" -> "), name(to_col))
+    return F.when(F.col(rate_col).isNull(), F.raise_error(message).cast("double")).otherwise(F.col(rate_col))
+
+
 def conformed_unit(facts: DataFrame, units: DataFrame, bu_col: str, uom_col: str, out: str = "conformed_uom",
                    business_unit: str | None = None) -> DataFrame:
     """Standard unit of the row's business unit for its unit; an unmapped unit stays as it is.

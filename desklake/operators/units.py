@@ -27,12 +27,35 @@ def distinct_rates(rates: DataFrame) -> DataFrame:
     return rates.dropDuplicates(["from_unit", "to_unit", "conversion", "start_date", "end_date"])
 
 
-def rate_to(facts: DataFrame, rates: DataFrame, unit_col: str, target: str, date_col: str | None, out: str) -> DataFrame:
-    """Rate from ``unit_col`` to ``target``: 1.0 for the same unit, else the version in force on
-    ``date_col`` (any version when ``date_col`` is None), else NULL."""
-    x = lookups.effective_lookup(facts, distinct_rates(rates), unit_col, "from_unit", date_col, {out: "conversion"},
-                                 ref_filter=F.col("to_unit") == target)
-    return x.withColumn(out, F.when(F.col(unit_col) == target, F.lit(1.0)).otherwise(F.col(out)))
+def rates_by_period(rates: DataFrame, targets: dict[str, str], dated: bool = True) -> DataFrame:
+    """The conversion table as one row per unit and period: ``from_unit, start_date, end_date`` and, for each
+    output name of ``targets``, the rate to that unit (NULL where none is in force).
+
+    Validity periods may overlap, so they are cut where any of them begins or ends; the periods of one unit are then
+    disjoint, and a fact needs one join for all its targets. Several rates to one unit in one period give a row
+    each. Unless ``dated``, all versions count at any time.
+    """
+    first, last = F.lit("0001-01-01").cast("date"), F.lit("9999-12-31").cast("date")
+    begin, end = F.coalesce("start_date", first), F.coalesce(F.date_add("end_date", 1), last)
+    version = F.struct("to_unit", "conversion", begin.alias("begin"), end.alias("end"))
+    cuts = F.array(begin, end) if dated else F.array(first, last)
+    units = (distinct_rates(rates).where(F.col("to_unit").isin(list(targets.values()))).groupBy("from_unit")
+             .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list(cuts)))).alias("cuts"), F.collect_list(version).alias("versions")))
+    period = F.transform(F.slice("cuts", 1, F.size("cuts") - 1), lambda cut, i: F.struct(cut.alias("begin"), F.get("cuts", i + 1).alias("end")))
+    x = units.select("from_unit", "versions", F.explode(period).alias("period"))
+    for name, unit in targets.items():
+        held = lambda v: (v["to_unit"] == unit) & ((v["begin"] <= F.col("period.begin")) & (F.col("period.begin") < v["end"]) if dated else F.lit(True))
+        x = x.withColumn(name, F.explode_outer(F.transform(F.filter("versions", held), lambda v: v["conversion"])))
+    open_end = F.when(F.col("period.end") != last, F.date_sub("period.end", 1))
+    return x.select("from_unit", F.col("period.begin").alias("start_date"), open_end.alias("end_date"), *targets)
+
+
+def rates_to(facts: DataFrame, rates: DataFrame, unit_col: str, targets: dict[str, str], date_col: str | None) -> DataFrame:
+    """Rates from ``unit_col`` to all ``targets`` (output name -> unit) by one join: 1.0 for the same unit, else the
+    version in force on ``date_col`` (any version when ``date_col`` is None), else NULL."""
+    table = rates_by_period(rates, targets, date_col is not None)
+    x = lookups.effective_lookup(facts, table, unit_col, "from_unit", date_col, {name: name for name in targets})
+    return x.withColumns({name: F.when(F.col(unit_col) == unit, F.lit(1.0)).otherwise(F.col(name)) for name, unit in targets.items()})
 
 
 #: Target units of the multi-unit delta columns.
@@ -49,9 +72,7 @@ def multi_unit_delta(facts: DataFrame, rates: DataFrame, delta_col: str, unit_co
     coal. Unrounded variant (``rounded=False, known_pair_zero=True``): no rounding, and 0 when the
     unit is known but the pair has no rate.
     """
-    x = facts
-    for name, unit in DELTA_UNITS.items():
-        x = rate_to(x, rates, unit_col, unit, date_col, f"__rate_{name}")
+    x = rates_to(facts, rates, unit_col, {f"__rate_{name}": unit for name, unit in DELTA_UNITS.items()}, date_col)
     for name in DELTA_UNITS:
         v: Column = F.col(delta_col) * F.col(f"__rate_{name}")
         if rounded:

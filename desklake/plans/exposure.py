@@ -3,8 +3,7 @@ and apply the limit rules.
 
 Each job is one lazy plan from the typed inputs: latest run per date (aggregate + broadcast
 semi-join), broadcast lookups against the small reference tables, native column expressions for
-units and labels, and unions by name. Nothing is collected except the distinct header names of
-CSV feeds and, in strict mode, the list of missing unit pairs.
+units and labels, and unions by name. Nothing is collected.
 """
 
 from __future__ import annotations
@@ -203,14 +202,13 @@ def physical_limits(latest: DataFrame, curves: DataFrame, rates: DataFrame, attr
     for src, name in PHYSICAL_ENERGY_UNITS.items():
         energy_unit = F.when(u == src, F.lit(name)).otherwise(energy_unit)
     x = x.withColumn("mr_delta", F.round("curve_delta", 0)).withColumn("__energy_uom", energy_unit)
-    for name, unit in units.DELTA_UNITS.items():
-        if name == "bbl":
-            continue
-        x = units.rate_to(x, rates, "__energy_uom", unit, "valuation_date", f"__r_{name}")
+    energy = {name: unit for name, unit in units.DELTA_UNITS.items() if name != "bbl"}
+    x = units.rates_to(x, rates, "__energy_uom", {f"__r_{name}": unit for name, unit in energy.items()}, "valuation_date")
+    for name in energy:
         x = x.withColumn(f"mr_delta_{name}", F.when(F.col("__energy_uom").isNotNull(),
                                                     F.coalesce(F.col("mr_delta") * F.col(f"__r_{name}"), F.lit(0.0)))
                          .otherwise(F.lit(0.0)))
-    x = units.rate_to(x, rates, "curve_delta_uom", "BBL", "valuation_date", "__r_bbl")
+    x = units.rates_to(x, rates, "curve_delta_uom", {"__r_bbl": "BBL"}, "valuation_date")
     x = x.withColumns({
         "mr_delta_bbl": F.when(u == "bbl", F.col("mr_delta"))
                          .when(u.isin("Th", "Tonnes"), F.coalesce(F.col("mr_delta") * F.col("__r_bbl"), F.lit(0.0)))
@@ -246,11 +244,6 @@ def exposure_combined_of(frames: list[DataFrame]) -> DataFrame:
     return stack(frames, LIMITS_LAYOUT)
 
 
-def exposure_combined(spark: SparkSession, base: str) -> DataFrame:
-    """Paper and physical exposure combined in the limits layout."""
-    return exposure_combined_of([exposure_paper(spark, base), exposure_physical(spark, base)])
-
-
 def for_limits(combined: DataFrame, params: DataFrame) -> DataFrame:
     """Limits exposure: drop limits group ``n/a`` (NULL kept) and illiquid rows (NULL dropped),
     split lagged indices into weighted legs, add hub mirrors to that result, round the deltas."""
@@ -261,12 +254,6 @@ def for_limits(combined: DataFrame, params: DataFrame) -> DataFrame:
     return x.withColumns({c: F.round(c, 0) for c in LIMIT_DELTAS})
 
 
-def exposure_for_limits(spark: SparkSession, base: str) -> DataFrame:
-    """Paper and physical exposure combined, after the limit rules. Gas and power rows join the
-    same rules through ``for_limits`` on a combination that includes them."""
-    return for_limits(exposure_combined(spark, base), read_table(spark, base, "limit_parameters"))
-
-
 def lagged_index_split(spark: SparkSession, base: str) -> DataFrame:
     """Paper limits rows with lagged oil indices replaced by their weighted, shifted legs."""
     return limits.lagged_index_split(exposure_paper(spark, base), read_table(spark, base, "limit_parameters"),
@@ -352,7 +339,7 @@ def curve_paper(monthly_conf: DataFrame, curves: DataFrame, rates: DataFrame, as
                 business_unit: str = "LNG", strict: bool = True) -> DataFrame:
     """Monthly paper exposure of one business-unit family in the curve layout. Delta is converted
     to the family's standard unit; gamma and vega are published unconverted. In strict mode a
-    unit pair without a rate fails the job, naming the pairs."""
+    unit pair without a rate fails the job that computes its rows, naming the pair."""
     x = filters.scope_filter(monthly_conf, exclude={"uom": [], "risk_factor_name": []},
                              prefixes={"business_unit": business_unit})
     x = lookups.override_lookup(x, curves, out="reporting_curve_name", default=None)
@@ -363,7 +350,8 @@ def curve_paper(monthly_conf: DataFrame, curves: DataFrame, rates: DataFrame, as
                                out="curve_delta_uom", business_unit=business_unit)
     x = lookups.conversion_rate(x, units.distinct_rates(rates), "mr_delta_uom", F.col("curve_delta_uom"),
                                 out="conversion_rate")
-    lookups.missing_rates(x, "mr_delta_uom", "curve_delta_uom", "conversion_rate", strict=strict)
+    if strict:
+        x = x.withColumn("conversion_rate", lookups.required_rate("mr_delta_uom", "curve_delta_uom", "conversion_rate"))
     x = x.withColumns({
         **_book_columns("portfolio"), **_active_float("bucket_end_date", as_of),
         "source": F.lit("paper"), "valuation_date": F.col("analysis_date"), "book": F.col("portfolio"),
@@ -430,11 +418,6 @@ def curve_combined_of(frames: list[DataFrame]) -> DataFrame:
     return out.where(F.col("reporting_curve_name").isNotNull() & (F.col("reporting_curve_name") != "n/a"))
 
 
-def curve_exposure_combined(spark: SparkSession, base: str) -> DataFrame:
-    """Paper and physical curve exposure in one plan from the typed inputs."""
-    return curve_combined_of([curve_exposure_physical(spark, base), curve_exposure_paper(spark, base)])
-
-
 # ---- stacked sources -------------------------------------------------------------------------
 
 UNION_CONTRACT = [("source", "string"), ("valuation_date", "date"), ("portfolio", "string"), ("risk_factor", "string"),

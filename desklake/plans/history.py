@@ -30,10 +30,9 @@ def history_replay(spark: SparkSession, base: str) -> DataFrame:
 
 def publish_views(spark: SparkSession, history_path: str, latest_path: str, recent_path: str,
                   date_col: str = "valuation_date", schema=None) -> None:
-    """Replace the latest (2 newest dates) and recent (12 newest dates) views of a history."""
-    stored = history.read_history(spark, history_path, schema)
-    runs.top_dates(stored, LATEST_VIEW_DATES, date_col).write.mode("overwrite").parquet(latest_path)
-    runs.top_dates(stored, RECENT_VIEW_DATES, date_col).write.mode("overwrite").parquet(recent_path)
+    """Replace the latest (2 newest dates) and recent (12 newest dates) views of a history partitioned by date."""
+    for n, path in ((LATEST_VIEW_DATES, latest_path), (RECENT_VIEW_DATES, recent_path)):
+        history.newest_dates(spark, history_path, n, date_col, schema).write.mode("overwrite").parquet(path)
 
 
 def merge_and_publish(spark: SparkSession, transformed_batch: DataFrame, history_path: str, latest_path: str,

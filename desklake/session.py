@@ -68,6 +68,13 @@ def new_job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/desklake/{job}/{uuid.uuid4().hex}"
 
 
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this program wrote, once it ends. Any result may be computed again until then."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.deleteOnExit(target)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable, pointing it at the shared root when unset."""
     if not spark.sparkContext.getCheckpointDir():

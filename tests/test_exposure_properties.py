@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from desklake.plans import exposure
+from desklake.plans import desk_exposure, exposure
 
 
 @pytest.fixture(scope="module")
@@ -13,18 +13,21 @@ def base(data_dir):
     return f"{data_dir}/sf0.01"
 
 
+FEEDS = [exposure.exposure_paper, exposure.exposure_physical, desk_exposure.exposure_gas, desk_exposure.exposure_power]
+
+
 def test_combined_is_the_union_of_its_feeds(spark, base):
-    paper, phys = exposure.exposure_paper(spark, base).count(), exposure.exposure_physical(spark, base).count()
-    assert exposure.exposure_combined(spark, base).count() == paper + phys
+    got = {r.source: r["count"] for r in desk_exposure.exposure_combined(spark, base).groupBy("source").count().collect()}
+    assert list(got.values()).count(0) == 0 and sorted(got.values()) == sorted(feed(spark, base).count() for feed in FEEDS)
 
 
 def test_limits_rules(spark, base):
-    combined = exposure.exposure_combined(spark, base)
+    combined = desk_exposure.exposure_combined(spark, base)
     kept = combined.where((F.col("limits_group").isNull() | (F.col("limits_group") != "n/a"))
                           & F.col("liquid_window").isin("Yes", "Liquid Window"))
     lagged = {r.risk_factor_name: r["count"] for r in kept.where(F.col("risk_factor_name").isin("JCC", "JLC"))
               .groupBy("risk_factor_name").count().collect()}
-    out = exposure.exposure_for_limits(spark, base)
+    out = desk_exposure.exposure_for_limits(spark, base)
     assert out.where(F.col("limits_group") == "n/a").count() == 0
     assert out.where(~F.col("liquid_window").isin("Yes", "Liquid Window")).count() == 0
     legs = {r.risk_factor_name: r["count"] for r in out.where(F.col("risk_factor_name").endswith(" - BD"))
@@ -35,10 +38,11 @@ def test_limits_rules(spark, base):
 
 
 def test_curve_combined_drops_unreported_curves(spark, base):
-    parts = [exposure.curve_exposure_physical(spark, base), exposure.curve_exposure_paper(spark, base)]
+    parts = [exposure.curve_exposure_physical(spark, base), exposure.curve_exposure_paper(spark, base),
+             desk_exposure.exposure_power_hedge(spark, base), desk_exposure.curve_exposure_gas(spark, base)]
     reported = sum(p.where(F.col("reporting_curve_name").isNotNull() & (F.col("reporting_curve_name") != "n/a")).count()
                    for p in parts)
-    combined = exposure.curve_exposure_combined(spark, base)
+    combined = desk_exposure.curve_exposure_combined(spark, base)
     assert combined.count() == reported
     paper = parts[1].where(F.col("conversion_rate").isNotNull()).select("curve_delta", "unconformed_curve_delta",
                                                                         "conversion_rate").collect()

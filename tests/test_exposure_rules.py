@@ -98,8 +98,9 @@ def test_strict_missing_rate_fails(spark):
                                     "analysis_date date, bucket_start_date date, bucket_end_date date, mr_delta double, "
                                     "mr_gamma double, mr_vega double, currency_id string, instrument_type string")
     monthly = monthly.withColumns({"mr_delta_uom": F.col("uom"), "projection_index": F.lit(None).cast("string")})
-    with pytest.raises(ValueError, match="Ghost"):
-        exposure.curve_paper(monthly, curves, rates)
+    with pytest.raises(Exception, match="no conversion rate for unit pair: Ghost"):
+        exposure.curve_paper(monthly, curves, rates).collect()
+    assert exposure.curve_paper(monthly, curves, rates, strict=False).count() == 1
 
 
 def test_unit_aliases_and_hedge_units(spark, rates):
