@@ -194,17 +194,26 @@ def tree_candidates(points: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 
 def verified(pairs: DataFrame, documents: DataFrame, tables: Stored, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets overlap enough, as a stored table."""
+    """The pairs ``a, b`` whose full shingle sets overlap enough, as a stored table.
+
+    The texts travel, not their sets: text compresses well, and 64-bit shingles don't.
+    """
     since = len(tables.order)
     ids = tables.keep(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    sets = tables.keep(sets_of(documents.join(wanted, "doc_id", "left_semi"), size).dropDuplicates(["doc_id"]))
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
-    both = pairs.join(side("b"), "b").join(side("a"), "a")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - F.col("shared")
-    linked = both.select("a", "b", "set_a", "set_b", shared.alias("shared")).where(100 * F.col("shared") >= percent * union)
-    return tables.settle(linked.select("a", "b"), since)
+    texts = tables.keep(documents.join(wanted, "doc_id", "left_semi"))
+    side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            sets = [[shingles(w, size) for w in each_text(batch.column(i))] for i in (2, 3)]
+            shared = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets)], np.int64)
+            both = np.array([len(x) + len(y) for x, y in zip(*sets)], np.int64)
+            linked = pa.array(100 * shared >= percent * (both - shared))
+            yield pa.RecordBatch.from_arrays([batch.column(0).filter(linked), batch.column(1).filter(linked)], ["a", "b"])
+
+    both = join_hot(join_hot(pairs, side("b"), ["b"]), side("a"), ["a"]).select("a", "b", "text_a", "text_b")
+    return tables.settle(both.mapInArrow(compare, "a long, b long").distinct(), since)
 
 
 def near_duplicates(documents: DataFrame, tables: Stored, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
