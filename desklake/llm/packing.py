@@ -14,6 +14,7 @@ columns are ignored.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -49,17 +50,20 @@ class Piece(NamedTuple):
 
 @lru_cache(maxsize=1)
 def encoder(ranks_file: str):
-    """Byte-level encoder of a rank file, loaded once per worker."""
+    """Byte-level encoder of a rank file, loaded once per worker. Tokens that the vocabulary's JSON file beside it
+    adds are recognised where their text occurs."""
     import tiktoken
+    with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as vocabulary:
+        added = {token["content"]: token["id"] for token in json.load(vocabulary)["added_tokens"]}
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_ids(text: str | None, ranks_file: str, end_id: int = END_ID) -> np.ndarray:
     """The text's token ids and the closing id. Very long texts never become Python numbers."""
     text, encode = text or "", encoder(ranks_file)
-    ids = np.array(encode.encode_ordinary(text), "<u4") if len(text) < 1_000_000 else encode.encode_to_numpy(text, disallowed_special=())
+    ids = encode.encode_to_numpy(text, allowed_special="all")
     return np.append(ids, end_id).astype("<u4")
 
 

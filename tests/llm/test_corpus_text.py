@@ -170,7 +170,7 @@ def test_fast_and_plain_tokenizers_agree():
 
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    for _, text in ROWS + [(0, "  It's  naïve — 日本語 \r\n\n\t x")]:
+    for _, text in ROWS + [(0, "  It's  naïve — 日本語 \r\n\n\t x"), (0, "end <|endoftext|> and<|endoftext|>on")]:
         assert packing.token_ids(text, packing.ranks_path()).tolist() == plain.encode(text or "", add_special_tokens=False).ids + [1]
 
 
