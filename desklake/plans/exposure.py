@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desklake.functions import classify, dates, quality
-from desklake.operators import filters, limits, lookups, runs, units
+from desklake.operators import filters, history, limits, lookups, runs, units
 from desklake.operators.aggregates import global_freshness
 from desklake.operators.sets import union_sources as stack
 from desklake.plans.physical import unit_rules_of
@@ -85,13 +85,15 @@ def latest_physical(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- conformed risk (paper) ------------------------------------------------------------------
 
-def conform_risk(latest: DataFrame, rates: DataFrame, parties: DataFrame, attributes: DataFrame) -> DataFrame:
+def conform_risk(latest: DataFrame, rates: DataFrame, parties: DataFrame, attributes: DataFrame,
+                 dated_parties: bool = True) -> DataFrame:
     """Conformed risk rows: desk attributes with status, legal entity, delta in four energy units
     and two currencies, bucket labels, grid month, rounded Greeks and a reference-data stamp."""
     x = latest.withColumnRenamed("analysis_date", "valuation_date")
     x = lookups.effective_lookup_status(x, attributes, "portfolio", "portfolio", "valuation_date", DESK,
                                         "portfolio_attributes").drop("portfolio_attributes_refdata_datetime")
-    x = lookups.effective_lookup(x, parties, "internal_bu", "short_name", "valuation_date", {"legal_entity_name": "long_name"})
+    x = lookups.effective_lookup(x, parties, "internal_bu", "short_name", "valuation_date" if dated_parties else None,
+                                 {"legal_entity_name": "long_name"})
     x = x.withColumn("mr_delta_uom", classify.currency_unit("uom", "risk_factor_name"))
     x = units.multi_unit_delta(x, rates, "mr_delta", "uom", "risk_factor_name", "valuation_date")
     x = x.withColumns({
@@ -118,6 +120,21 @@ CONFORMED_COLUMNS = [
 ]
 
 
+def merge_conformed_history(typed: DataFrame, rates: DataFrame, parties: DataFrame, attributes: DataFrame, path: str,
+                            loaded_at: dt.datetime) -> None:
+    """Conform the latest run of every date in ``typed`` and put it into the history at ``path``, where it replaces
+    that date. Dates without new rows keep what they have.
+
+    The history outlives party versions, so legal entities are looked up whatever their dates, and currency deltas
+    follow the risk factor alone.
+    """
+    latest = runs.latest_run(typed.where("analysis_date IS NOT NULL AND run_datetime IS NOT NULL"), ["analysis_date"], "run_datetime")
+    x = conform_risk(latest, rates, parties, attributes, dated_parties=False)
+    x = x.withColumns({f"mr_delta_{ccy.lower()}": F.when(F.col("risk_factor_name") == factor, F.col("mr_delta"))
+                       for factor, ccy in classify.FX_ROUTES.items()})
+    history.write_partitions(history.stamp(x.select(*CONFORMED_COLUMNS), loaded_at), path, ["valuation_date"])
+
+
 def exposure_conformed_of(spark: SparkSession, base: str) -> DataFrame:
     return conform_risk(latest_risk(spark, base), read_table(spark, base, "unit_conversions"),
                         read_table(spark, base, "counterparties"), read_table(spark, base, "portfolio_attributes"))
