@@ -30,13 +30,6 @@ def missing_match_status(marker: Column | str) -> Column:
     return F.when(m.isNull(), F.lit(ERROR)).otherwise(F.lit(OK))
 
 
-def status_description(marker: Column | str, table: str, columns: list[str]) -> Column:
-    """For a failed lookup, ``'Look up on <col> on <table> failed\\n'`` per column; NULL when it matched."""
-    m = F.col(marker) if isinstance(marker, str) else marker
-    text = "".join(f"Look up on {c} on {table} failed\n" for c in columns)
-    return F.when(m.isNull(), F.lit(text)).otherwise(F.lit(None).cast("string"))
-
-
 def freshness(stamps: list[str]) -> Column:
     """Newest update stamp among the lookups a row matched; NULL stamps are skipped."""
     if len(stamps) == 1:
