@@ -1,5 +1,6 @@
 """Corpus operators on small invented rows, against plain Python versions of the same rules."""
 
+import math
 import random
 import re
 import zlib
@@ -197,6 +198,27 @@ def test_language_model_counts_and_gains(spark, docs, tables):
     assert rows[1].score > rows[1].base_score and all(r.score <= 1e-6 for r in rows.values())
 
 
+def test_language_model_equals_plain_counting(spark, tables):
+    # Made-up texts; few words, so that pairs repeat, in several blocks and parts.
+    draw = random.Random(4)
+    rows = [(i, " ".join(draw.choice(["a", "b", "cc", "D", "é", f"r{i}"]) for _ in range(draw.randrange(30)))) for i in range(2100)] + [(2100, None), (3, "a b")]
+    got = lm_scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string").repartition(2), F.col("doc_id") % 5 == 1, tables, block_bytes=5000).collect()
+    split = lambda text: [*lower(text or "").split(), None]
+    training = [split(t) for i, t in rows if i % 5 != 1]
+    count, states = Counter(w for t in training for w in t), Counter(s for t in training for s in ["<start>", *t[:-1]])
+    pairs = Counter(p for t in training for p in zip(["<start>", *t[:-1]], t))
+    after, total, kinds = Counter(s for s, _ in pairs), sum(count.values()), len(count)
+
+    def chance(state, word):
+        root = (count[word] - 0.5) / total if count[word] else 0.5 * kinds / (kinds + 1) / total
+        return (max(pairs[state, word] - 0.5, 0) + 0.5 * after[state] * root) / states[state] if states[state] else root
+
+    expected = sorted((i, sum(math.log10((count[w] + 1) / (total + kinds + 1)) for w in split(t)),
+                       sum(math.log10(chance(*p)) for p in zip(["<start>", *split(t)[:-1]], split(t)))) for i, t in rows)
+    for row, (i, base, score) in zip(sorted(got, key=lambda r: (r.doc_id, r.base_score)), expected, strict=True):
+        assert row.doc_id == i and abs(row.base_score - base) < 1e-6 and abs(row.score - score) < 1e-6
+
+
 def test_pairs_of_rare_words_count_in_a_large_vocabulary(spark, tables):
     # Made-up words: 3,000 frequent ones, and two pairs of rarer ones.
     frequent = " ".join(f"f{i}" for i in range(3000))
