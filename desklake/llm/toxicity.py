@@ -1,9 +1,10 @@
 """Toxicity scores from a small bidirectional recurrent network with attention pooling.
 
 Every word enters the network as the embedding of its hash and the mean embedding of its character
-triples, so parts of words count too. Gated recurrent units read a window of words in both directions,
-attention weighs their states, and a logistic unit scores the sum. A text's score is that of its most toxic
-window; windows overlap by half and cover the whole text.
+triples, so parts of words count too. Gated recurrent units read the words in both directions, attention
+weighs their states within a window, and a logistic unit scores the sum. A text's score is that of its most
+toxic window. A window starts at every word: the units read each stretch of text once, and the attention of
+all windows comes from sums that neighbouring windows share.
 
 The network is trained in numpy on a bounded sample of labelled texts (``SAMPLE`` of each label). Labels
 hold for texts, not windows, so after a first pass only the highest-scoring windows of toxic texts stay
@@ -11,6 +12,7 @@ positive examples. The weights are a few hundred kilobytes and are sent to every
 
 Defined results: a NULL or empty text scores 0; shorter texts than a window are padded; repeated rows score
 alike; without labelled rows of both kinds every text scores 0; extra columns are ignored.
+Very long texts are read in stretches that overlap by ``EDGE`` words on each side.
 """
 
 from __future__ import annotations
@@ -19,13 +21,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desklake.llm.words import word_spans
 from desklake.sources.tables import read_table
 
+#: Words of a window (a power of two), and between the starts of those that the network is trained on.
 WINDOW, STRIDE = 32, 16
+#: Words that the recurrent units read at a stretch when scoring, and those at each end that only warm them up.
+STRETCH, EDGE = 128, 16
+#: Text bytes scored together in a task; a longer text is scored alone.
+PIECE_BYTES = 2 << 20
 WORDS, TRIPLES, WIDTH, HIDDEN = 4096, 8192, 8, 8
 #: Labelled texts of each label used for training.
 SAMPLE = 800
@@ -83,27 +91,28 @@ class Vocabulary:
         own.triples = self.triples[np.arange(own.lengths.sum()) + np.repeat(self.cuts[real] - own.cuts, own.lengths)]
         return own, places.reshape(windows.shape)
 
-    def windows(self) -> tuple[np.ndarray, np.ndarray]:
-        """Word places of all windows (padding: the number of distinct words), and each window's text."""
+    def windows(self, size: int = WINDOW, stride: int = STRIDE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Word places of windows that cover all texts (padding: the number of distinct words), each window's
+        text, and where in the text it starts."""
         lengths = np.diff(self.offsets)
-        n = np.where(lengths > 0, np.maximum(-(-(lengths - WINDOW) // STRIDE), 0) + 1, 0)
+        n = np.where(lengths > 0, np.maximum(-(-(lengths - size) // stride), 0) + 1, 0)
         text = np.repeat(np.arange(len(lengths)), n)
-        step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        at = (step * STRIDE)[:, None] + np.arange(WINDOW)
+        start = (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)) * stride
+        at = start[:, None] + np.arange(size)
         inside = at < lengths[text][:, None]
         places = self.offsets[text][:, None] + np.where(inside, at, 0)
-        return np.where(inside, np.append(self.ids, 0)[places], len(self.buckets)), text
+        return np.where(inside, np.append(self.ids, 0)[places], len(self.buckets)), text, start
 
 
-def forward(w: dict[str, np.ndarray], inputs: np.ndarray, windows: np.ndarray, keep: list | None = None) -> np.ndarray:
-    """Logit of every window. ``inputs`` holds the distinct words' features; ``keep`` collects what the
-    backward pass needs."""
-    n, real = len(windows), windows < len(inputs) - 1
+def read_words(w: dict[str, np.ndarray], inputs: np.ndarray, windows: np.ndarray, keep: list | None = None) -> np.ndarray:
+    """States of both directions at every word of each window. ``inputs`` holds the distinct words' features;
+    ``keep`` collects what the backward pass needs."""
+    n, size = windows.shape
     projected = [inputs @ w["input"][d] + w["bias"][d] for d in (0, 1)]
-    states = np.zeros((WINDOW, n, 2 * HIDDEN), np.float32)
+    states = np.zeros((size, n, 2 * HIDDEN), np.float32)
     for d in (0, 1):
         h, own = np.zeros((n, HIDDEN), np.float32), slice(d * HIDDEN, (d + 1) * HIDDEN)
-        for t in range(WINDOW) if d == 0 else range(WINDOW - 1, -1, -1):
+        for t in range(size) if d == 0 else range(size - 1, -1, -1):
             x, u = projected[d][windows[:, t]], h @ w["state"][d]
             gates = sigmoid(x[:, :2 * HIDDEN] + u[:, :2 * HIDDEN])
             z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
@@ -112,7 +121,13 @@ def forward(w: dict[str, np.ndarray], inputs: np.ndarray, windows: np.ndarray, k
                 keep.append((d, t, h, z, r, new, u[:, 2 * HIDDEN:]))
             h = new + z * (h - new)
             states[t, :, own] = h
-    score = np.where(real.T, states @ w["attend"], -1e9)
+    return states
+
+
+def forward(w: dict[str, np.ndarray], inputs: np.ndarray, windows: np.ndarray, keep: list | None = None) -> np.ndarray:
+    """Logit of every window, for training."""
+    states = read_words(w, inputs, windows, keep)
+    score = np.where((windows < len(inputs) - 1).T, states @ w["attend"], -1e9)
     weight = np.exp(score - score.max(axis=0))
     weight /= weight.sum(axis=0)
     pooled = np.einsum("tn,tnh->nh", weight, states)
@@ -154,7 +169,7 @@ def gradients(w: dict[str, np.ndarray], words: Vocabulary, inputs: np.ndarray, w
 def train(texts: pa.Array, toxic: np.ndarray, epochs: tuple[int, int] = EPOCHS, batch: int = 256, rate: float = 0.02, seed: int = 5) -> dict[str, np.ndarray]:
     """Fit the network by Adam; after the first epochs a toxic text's clean windows are left out."""
     w, words, draw = new_weights(seed), Vocabulary(texts), np.random.default_rng(seed)
-    windows, text = words.windows()
+    windows, text, _ = words.windows()
     target = toxic[text].astype(np.float32)
     mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in (0, 1))
     use, step = np.arange(len(text)), 0
@@ -205,15 +220,42 @@ def best_cut(scores: np.ndarray, toxic: np.ndarray) -> float:
 
 
 def score_texts(w: dict[str, np.ndarray], texts: pa.Array) -> np.ndarray:
-    """Highest window score of each text; 0 for texts without words."""
+    """Highest score of all windows of each text; 0 for texts without words."""
     words = Vocabulary(texts)
-    windows, text = words.windows()
-    inputs, scores = words.features(w), np.zeros(len(texts))
-    for i in range(0, len(windows), 4096):
-        np.maximum.at(scores, text[i:i + 4096], sigmoid(forward(w, inputs, windows[i:i + 4096])))
+    lengths, scores = np.diff(words.offsets), np.zeros(len(texts))
+    # Each text is followed by room for the part of a window that reaches beyond its end.
+    first = words.offsets[:-1] + np.arange(len(texts)) * WINDOW
+    weight, voted = np.zeros((2, len(words.ids) + len(texts) * WINDOW))
+    stretches, text, start = words.windows(STRETCH, STRETCH - 2 * EDGE)
+    inputs = words.features(w)
+    for i in range(0, len(text), 1024):
+        some, own = stretches[i:i + 1024], text[i:i + 1024]
+        states = read_words(w, inputs, some)
+        at = start[i:i + 1024][:, None] + np.arange(STRETCH)
+        # Words that two stretches share are taken from the one in which they are further from an end.
+        inner = (np.arange(STRETCH) >= np.where(start[i:i + 1024] > 0, EDGE, 0)[:, None]) & (some < len(words.buckets))
+        inner &= (np.arange(STRETCH) < STRETCH - EDGE) | (start[i:i + 1024] + STRETCH >= lengths[own])[:, None]
+        place = (first[own][:, None] + at)[inner]
+        weight[place] = np.exp((states @ w["attend"]).T[inner].astype(np.float64))
+        voted[place] = weight[place] * (states @ w["out"]).T[inner]
+    for step in (1 << k for k in range(WINDOW.bit_length() - 1)):
+        for sums in (weight, voted):
+            sums[:-step] += sums[step:].copy()
+    windows = np.where(lengths > 0, np.maximum(lengths - WINDOW, 0) + 1, 0)
+    own = np.repeat(np.arange(len(texts)), windows)
+    at = first[own] + np.arange(len(own)) - np.repeat(np.cumsum(windows) - windows, windows)
+    np.maximum.at(scores, own, sigmoid(voted[at] / weight[at] + w["out_bias"][0]))
     return scores
 
 
+def pieces(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in order, about ``PIECE_BYTES`` of its text column at a time."""
+    ends = np.cumsum(pc.binary_length(batch.column(text)).fill_null(0).to_numpy().astype(np.int64))
+    cuts = np.flatnonzero(np.diff(ends // PIECE_BYTES)) + 1
+    for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
+        yield batch.slice(a, b - a)
+
+
 def toxicity(documents: DataFrame, labels: DataFrame, held_out: Column, sample: int = SAMPLE) -> DataFrame:
     """``doc_id, held_out, score, predicted`` of every document, learned from labels not held out."""
     known = labels.where(~held_out & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
@@ -229,8 +271,7 @@ def toxicity(documents: DataFrame, labels: DataFrame, held_out: Column, sample:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for part in pieces(batch, 2):
                 scores = score_texts(sent.value, part.column(2)) if sent.value else np.zeros(part.num_rows)
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(scores), pa.array((scores >= THRESHOLD).astype(np.int32))],
                                                  ["doc_id", "held_out", "score", "predicted"])

@@ -43,7 +43,7 @@ def test_archives_round_trip_with_segments(spark, tmp_path):
 
 def test_gradients_match_finite_differences():
     words = toxicity.Vocabulary(pa.array(["one two three two", "four five"]))
-    windows, text = words.windows()
+    windows, text, _ = words.windows()
     w = {k: v.astype(np.float64) for k, v in toxicity.new_weights().items()}
     target = np.array([1.0, 0.0])[text]
 
@@ -70,3 +70,20 @@ def test_toxic_words_are_learned():
     model = toxicity.fit(pa.array(texts[:400]), np.arange(400) % 2)
     scores = toxicity.score_texts(model, pa.array(texts[400:] + ["", None]))
     assert ((scores[:40] >= toxicity.THRESHOLD) == (np.arange(40) % 2 == 1)).mean() > 0.9 and scores[-1] == scores[-2] == 0
+
+
+def test_every_window_is_scored():
+    # Invented words. Attention and states of all windows one by one, from the states of the whole text.
+    draw = np.random.default_rng(3)
+    texts = [" ".join(draw.choice([f"w{i}" for i in range(50)], n)) for n in (1, 5, 31, 32, 33, 100, 127, 128, 129, 230, 1000)]
+    w = toxicity.new_weights()
+    w["attend"] *= 30
+    for text, score in zip(texts, toxicity.score_texts(w, pa.array(texts)), strict=True):
+        words = toxicity.Vocabulary(pa.array([text]))
+        states = toxicity.read_words(w, words.features(w), words.ids[None])[:, 0]
+        logits = []
+        for i in range(max(len(states) - toxicity.WINDOW, 0) + 1):
+            own = states[i:i + toxicity.WINDOW]
+            weight = np.exp(own @ w["attend"])
+            logits.append(weight @ (own @ w["out"]) / weight.sum() + w["out_bias"][0])
+        assert abs(score - toxicity.sigmoid(max(logits))) < 0.01
