@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,8 @@ from desklake.session import new_job_dir
 #: Rows up to which a table of identifiers or words is sent to every executor (tens of bytes each).
 BROADCAST_ROWS = 1_000_000
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Stored:
     """Tables one job writes under a fresh folder of the shared location and reads again.
@@ -27,12 +32,24 @@ class Stored:
         """Write ``df`` and return the table read back."""
         path = f"{self.root}/{self.count}"
         self.count += 1
-        df.write.parquet(path)
+        with self._shuffles_end_with_the_write():
+            df.write.parquet(path)
         table = self.spark.read.schema(df.schema).parquet(path)
         self.paths[id(table)] = path
         self.order.append(table)
         return table
 
+    @contextmanager
+    def _shuffles_end_with_the_write(self) -> Iterator[None]:
+        """Let Spark delete the shuffle files of a table once it is written, not when the program ends: they would
+        add up over the steps of a job."""
+        before = self.spark.conf.get(CLEAN_UP, "false")
+        self.spark.conf.set(CLEAN_UP, "true")
+        try:
+            yield
+        finally:
+            self.spark.conf.set(CLEAN_UP, before)
+
     def settle(self, result: DataFrame, since: int) -> DataFrame:
         """Write ``result`` and delete the tables kept after the first ``since`` ones, which it needed."""
         steps, result = self.order[since:], self.keep(result)
