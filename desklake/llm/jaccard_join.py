@@ -10,7 +10,12 @@ result is each document's connected component, so the join looks for links betwe
 3. Each class is compared with the class it shares most of them with; copies of one text meet here.
 4. What may still link different components is found by R-trees. Shingles hash to 64 groups, the
    counts per group are a point, and the summed minima of two boxes bound the overlap of all pairs in
-   them. Surviving pairs are verified on the full sets.
+   them.
+
+Texts are only fetched for pairs that can link by the parity of their sets: shingles hash to 1,024 bits,
+each tells whether an odd number of them falls on it, and every shingle that only one set has flips one
+bit at most. Long sets would flip half of them anyhow, so they are then compared by as many bits as fit
+their length. Pairs that pass are verified on the full sets.
 
 Frequent shingles are estimated from a bounded sample of documents; they set the order of work, never
 a result. A list that many classes share is cut into slices whose pairs are dealt out.
@@ -37,6 +42,8 @@ from desklake.sources.tables import read_table
 SHINGLE = 4
 PERCENT = 85
 GROUPS = 64
+#: Bits that hold the parity of a set; longer sets have a second, longer one.
+PARITY = 1024
 #: Documents sampled to find frequent shingles, and in how many of them a frequent one occurs.
 SAMPLE, FREQUENT = 20_000, 10
 #: Classes of one shared shingle that one tree holds.
@@ -87,28 +94,42 @@ def frequent_shingles(documents: DataFrame, size: int = SHINGLE) -> np.ndarray:
     return np.sort(found["s"].to_numpy(np.int64).view(np.uint64))
 
 
+def parity(own: np.ndarray, bits: int = PARITY) -> bytes:
+    """One bit per place, set if an odd number of the shingles falls on it."""
+    return np.packbits(np.bincount((own >> np.uint64(9)) % np.uint64(bits), minlength=bits) & 1).tobytes()
+
+
+def flipped(x: bytes, y: bytes) -> int:
+    """Bits in which two parities differ. Their lengths are powers of two; the longer one is folded to the shorter."""
+    x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+    size = min(len(x), len(y))
+    x, y = (np.bitwise_xor.reduce(v.reshape(-1, size), axis=0) for v in (x, y))
+    return int(np.bitwise_count(x ^ y).sum(dtype=np.int64))
+
+
 def sketches(documents: DataFrame, frequent: np.ndarray, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """Per document: number of shingles, a checksum of the set, the first shingles in the common order,
-    and the counts per group."""
+    the counts per group and the set's parity."""
     def one(own: np.ndarray) -> tuple:
         n = len(own)
         if not n:
-            return 0, 0, 0, own, b""
+            return 0, 0, 0, own, b"", b"", None
         common = np.isin(own, frequent, assume_unique=True)
         first = np.concatenate((own[~common], own[common]))[:n - (-(-percent * n // 100)) + 1]
         counts = np.bincount((own >> np.uint64(3)) % np.uint64(GROUPS), minlength=GROUPS).astype("<u4")
         marks = mix(own + np.uint64(1))
-        return n, marks.sum(dtype=np.uint64).view(np.int64), np.bitwise_xor.reduce(marks).view(np.int64), first, counts.tobytes()
+        return n, marks.sum(dtype=np.uint64).view(np.int64), np.bitwise_xor.reduce(marks).view(np.int64), first, counts.tobytes(), parity(own), parity(own, 1 << (n.bit_length() - 1)) if n >= 2 * PARITY else None
 
     def work(batches):
         for batch in _slices(batches):
-            n, a, b, first, counts = zip(*(one(shingles(w, size)) for w in each_text(batch.column(1))))
+            n, a, b, first, counts, odd, fine = zip(*(one(shingles(w, size)) for w in each_text(batch.column(1))))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()), _lists(list(first)),
-                 pa.array(counts, pa.binary())], ["doc_id", "n_shingles", "mark_a", "mark_b", "first", "counts"])
+                 pa.array(counts, pa.binary()), pa.array(odd, pa.binary()), pa.array(fine, pa.binary())],
+                ["doc_id", "n_shingles", "mark_a", "mark_b", "first", "counts", "parity", "long_parity"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        work, "doc_id long, n_shingles long, mark_a long, mark_b long, first array<long>, counts binary")
+        work, "doc_id long, n_shingles long, mark_a long, mark_b long, first array<long>, counts binary, parity binary, long_parity binary")
 
 
 class CountTree:
@@ -193,6 +214,22 @@ def tree_candidates(points: DataFrame, percent: int = PERCENT) -> DataFrame:
             .mapInArrow(work, "a long, b long").distinct())
 
 
+def may_link(pairs: DataFrame, sketched: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The pairs ``a, b`` without those whose sizes and parities rule out a link. ``sketched``: see ``sketches``."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, x, y = (batch.column(i).to_pylist() for i in (2, 3, 4))
+            near = pa.array([not p or not q or (100 + percent) * flipped(p, q) <= (100 - percent) * n for n, p, q in zip(sizes, x, y)], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column(0).filter(near), batch.column(1).filter(near)], ["a", "b"])
+
+    for column in ("parity", "long_parity"):
+        known = sketched.where("n_shingles > 0").select("doc_id", "n_shingles", column).distinct()
+        side = lambda name: known.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col(column).alias(f"parity_{name}"))
+        both = join_hot(join_hot(pairs, side("b"), ["b"]), side("a"), ["a"])
+        pairs = both.select("a", "b", F.col("n_a") + F.col("n_b"), "parity_a", "parity_b").mapInArrow(compare, "a long, b long")
+    return pairs.distinct()
+
+
 def verified(pairs: DataFrame, documents: DataFrame, tables: Stored, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets overlap enough, as a stored table.
 
@@ -231,7 +268,8 @@ def near_duplicates(documents: DataFrame, tables: Stored, size: int = SHINGLE, p
 
     best = (shared.where("id > least").groupBy("id", "least").count()
             .groupBy("id").agg(F.max_by("least", F.struct("count", -F.col("least"))).alias("a")))
-    links = verified(tables.keep(best.select("a", F.col("id").alias("b"))), documents, tables, size, percent)
+    stars = tables.keep(may_link(best.select("a", F.col("id").alias("b")), every, percent))
+    links = verified(stars, documents, tables, size, percent)
     found = tables.keep(connected_components(links, tables))
 
     placed = tables.keep(shared.select("key", "id").join(found.withColumnRenamed("node", "id"), "id", "left")
@@ -243,7 +281,7 @@ def near_duplicates(documents: DataFrame, tables: Stored, size: int = SHINGLE, p
                                                     F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("other"))
     cells = dealt.select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "id", "component")
     counts = every.select(F.col("doc_id").alias("id"), "n_shingles", "counts").dropDuplicates(["id"])
-    pairs = tables.keep(tree_candidates(cells.join(counts, "id"), percent))
+    pairs = tables.keep(may_link(tree_candidates(cells.join(counts, "id"), percent), every, percent))
     more = verified(pairs, documents, tables, size, percent)
     merged = connected_components(links.unionByName(more), tables).withColumnRenamed("node", "id")
     groups = join_hot(members, merged, ["id"], "left").select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"))

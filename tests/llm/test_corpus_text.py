@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,6 +82,19 @@ def test_near_duplicates_match_all_pairs(docs, tables, size, percent):
     assert got == _jaccard_components(size, percent)
 
 
+def test_only_pairs_that_can_link_get_past_the_parity_of_their_sets(spark):
+    # Made-up texts of 300 and 9,000 words, of which the last few or the last half differ.
+    rows = []
+    for first, n in ((0, 300), (4, 9000)):
+        text = [f"p{i}" for i in range(n)]
+        other = text[:n // 2] + [f"q{i}" for i in range(n // 2)]
+        rows += [(first + i, " ".join(t)) for i, t in enumerate((text, text[:n * 97 // 100], text[:n * 90 // 100], other))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sketched = jaccard_join.sketches(docs, np.empty(0, np.uint64))
+    pairs = spark.createDataFrame([(i + a, i + b) for i in (0, 4) for a, b in ((0, 1), (0, 2), (0, 3), (1, 2), (1, 3))], "a long, b long")
+    assert {(r.a, r.b) for r in jaccard_join.may_link(pairs, sketched).collect()} == {(0, 1), (0, 2), (1, 2), (4, 5), (4, 6), (5, 6)}
+
+
 def test_benchmark_passages_match_a_plain_search(spark, docs, tables):
     items = spark.createDataFrame([(1, " ".join(BASE.split()[20:45])), (2, "SHORT text"), (3, None), (4, "never seen words"), (5, BASE)],
                                   "item_id long, text string")
