@@ -95,6 +95,30 @@ def test_only_pairs_that_can_link_get_past_the_parity_of_their_sets(spark):
     assert {(r.a, r.b) for r in jaccard_join.may_link(pairs, sketched).collect()} == {(0, 1), (0, 2), (1, 2), (4, 5), (4, 6), (5, 6)}
 
 
+def test_similar_lines_share_one_of_few_word_pairs(spark):
+    # Made-up lines and copies with as many random edits as a similar line may have.
+    draw, rows = random.Random(5), []
+    for size in [*range(4, 40)] * 8:
+        line = [f"v{draw.randrange(10 ** draw.randrange(1, 5))}" for _ in range(size)]
+        near = list(line)
+        for _ in range((size + 1) // 5 if draw.random() < 0.5 else size // 5):
+            at = draw.randrange(len(near))
+            near[at:at + draw.randrange(2)] = [f"x{draw.randrange(99)}"] * draw.randrange(2)
+        rows.append((line, near))
+    lines = spark.createDataFrame(rows, "line array<string>, near array<string>")
+    found = lines.select("line", "near", line_dedup.first_pairs("line", 0.8).alias("a"), line_dedup.first_pairs("near", 0.8).alias("b")).collect()
+    for r in found:
+        apart = list(range(len(r.near) + 1))
+        for i, w in enumerate(r.line, 1):
+            last, apart[0] = apart[0], i
+            for j, v in enumerate(r.near, 1):
+                last, apart[j] = apart[j], min(apart[j] + 1, apart[j - 1] + 1, last + (w != v))
+        longest = max(len(r.line), len(r.near))
+        if 0 < 5 * apart[-1] <= longest:
+            assert set(r.a) & set(r.b), (r.line, r.near)
+        assert len(r.a) <= 2 * (len(r.line) // 5) + 2
+
+
 def test_benchmark_passages_match_a_plain_search(spark, docs, tables):
     items = spark.createDataFrame([(1, " ".join(BASE.split()[20:45])), (2, "SHORT text"), (3, None), (4, "never seen words"), (5, BASE)],
                                   "item_id long, text string")
