@@ -116,7 +116,8 @@ def sketches(documents: DataFrame, frequent: np.ndarray, size: int = SHINGLE, pe
             return 0, 0, 0, own, b"", b"", None
         common = np.isin(own, frequent, assume_unique=True)
         first = np.concatenate((own[~common], own[common]))[:n - (-(-percent * n // 100)) + 1]
-        counts = np.bincount((own >> np.uint64(3)) % np.uint64(GROUPS), minlength=GROUPS).astype("<u4")
+        counts = np.bincount((own >> np.uint64(3)) % np.uint64(GROUPS), minlength=GROUPS)
+        counts = counts.astype("u1" if counts.max() < 256 else "<u4")
         marks = mix(own + np.uint64(1))
         return n, marks.sum(dtype=np.uint64).view(np.int64), np.bitwise_xor.reduce(marks).view(np.int64), first, counts.tobytes(), parity(own), parity(own, 1 << (n.bit_length() - 1)) if n >= 2 * PARITY else None
 
@@ -132,6 +133,11 @@ def sketches(documents: DataFrame, frequent: np.ndarray, size: int = SHINGLE, pe
         work, "doc_id long, n_shingles long, mark_a long, mark_b long, first array<long>, counts binary, parity binary, long_parity binary")
 
 
+def counts_of(stored: list[bytes]) -> np.ndarray:
+    """One row of counts per set; they take one byte each, or four where one doesn't fit."""
+    return np.array([np.frombuffer(c, "u1" if len(c) == GROUPS else "<u4") for c in stored], np.int32).reshape(-1, GROUPS)
+
+
 class CountTree:
     """R-tree over points ``counts`` that carry a list key, a component and a size.
 
@@ -183,17 +189,26 @@ class CountTree:
 
 
 def tree_candidates(points: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Distinct pairs ``a < b`` of classes that share a list and may link by their counts.
+    """Distinct pairs ``a < b`` of classes that share a list and may link by their counts and parities.
 
-    ``points``: ``cell`` (list, or pair of slices of one), ``id``, ``component``, ``n_shingles``, ``counts``.
+    ``points``: ``cell`` (list, or pair of slices of one), ``id``, ``component``, ``n_shingles``, ``counts``,
+    ``parity`` (the longest there is). Pairs are tested where they are found: long texts have similar counts, and
+    their pairs would grow with the square of a list.
     """
     def join(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        ids = rows["id"].to_numpy()
-        counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), "<u4").reshape(len(ids), GROUPS).astype(np.int32)
-        tree = CountTree(rows["cell"].to_numpy(), rows["component"].to_numpy(), rows["n_shingles"].to_numpy(), counts, percent)
-        for x, y in tree.pairs():
-            a, b = np.minimum(ids[x], ids[y]), np.maximum(ids[x], ids[y])
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+        ids, sizes, fine = rows["id"].to_numpy(), rows["n_shingles"].to_numpy(), rows["parity"].to_pylist()
+        odd = np.array([np.bitwise_xor.reduce(np.frombuffer(p, np.uint64).reshape(-1, PARITY // 64), axis=0) for p in fine])
+        tree = CountTree(rows["cell"].to_numpy(), rows["component"].to_numpy(), sizes, counts_of(rows["counts"].to_pylist()), percent)
+        for every_x, every_y in tree.pairs():
+            for at in range(0, len(every_x), 100_000):
+                x, y = every_x[at:at + 100_000], every_y[at:at + 100_000]
+                most = (100 - percent) * (sizes[x] + sizes[y])
+                near = (100 + percent) * np.bitwise_count(odd[x] ^ odd[y]).sum(axis=1, dtype=np.int64) <= most
+                x, y, most = x[near], y[near], most[near]
+                near = np.array([min(len(fine[i]), len(fine[j])) * 8 == PARITY or (100 + percent) * flipped(fine[i], fine[j]) <= m
+                                 for i, j, m in zip(x, y, most)], bool)
+                a, b = np.minimum(ids[x], ids[y])[near], np.maximum(ids[x], ids[y])[near]
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     def work(batches):
         held: list[pa.RecordBatch] = []
@@ -210,7 +225,7 @@ def tree_candidates(points: DataFrame, percent: int = PERCENT) -> DataFrame:
         if held:
             yield from join(pa.Table.from_batches(held))
 
-    return (points.repartition("cell").sortWithinPartitions("cell").select("cell", "id", "component", "n_shingles", "counts")
+    return (points.repartition("cell").sortWithinPartitions("cell").select("cell", "id", "component", "n_shingles", "counts", "parity")
             .mapInArrow(work, "a long, b long").distinct())
 
 
@@ -280,8 +295,8 @@ def near_duplicates(documents: DataFrame, tables: Stored, size: int = SHINGLE, p
     dealt = join_hot(placed, mixed, ["key"]).select("key", "id", "component", own.alias("own"),
                                                     F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("other"))
     cells = dealt.select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "id", "component")
-    counts = every.select(F.col("doc_id").alias("id"), "n_shingles", "counts").dropDuplicates(["id"])
-    pairs = tables.keep(may_link(tree_candidates(cells.join(counts, "id"), percent), every, percent))
+    known = every.select(F.col("doc_id").alias("id"), "n_shingles", "counts", F.coalesce("long_parity", "parity").alias("parity")).dropDuplicates(["id"])
+    pairs = tables.keep(tree_candidates(cells.join(known, "id"), percent))
     more = verified(pairs, documents, tables, size, percent)
     merged = connected_components(links.unionByName(more), tables).withColumnRenamed("node", "id")
     groups = join_hot(members, merged, ["id"], "left").select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"))

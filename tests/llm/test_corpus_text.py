@@ -95,6 +95,17 @@ def test_only_pairs_that_can_link_get_past_the_parity_of_their_sets(spark):
     assert {(r.a, r.b) for r in jaccard_join.may_link(pairs, sketched).collect()} == {(0, 1), (0, 2), (1, 2), (4, 5), (4, 6), (5, 6)}
 
 
+def test_long_texts_with_similar_counts_are_no_candidates(spark):
+    # Made-up texts of 5,000 words: ten different ones, and a copy of the first with a few other words.
+    texts = [[f"t{i}x{k}" for k in range(5000)] for i in range(10)]
+    texts.append(texts[0][:4950] + ["other"] * 50)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    points = jaccard_join.sketches(docs, np.empty(0, np.uint64)).select(
+        F.lit(1).cast("long").alias("cell"), F.col("doc_id").alias("id"), F.col("doc_id").alias("component"), "n_shingles", "counts",
+        F.coalesce("long_parity", "parity").alias("parity"))
+    assert [(r.a, r.b) for r in jaccard_join.tree_candidates(points).collect()] == [(0, 10)]
+
+
 def test_similar_lines_share_one_of_few_word_pairs(spark):
     # Made-up lines and copies with as many random edits as a similar line may have.
     draw, rows = random.Random(5), []
