@@ -98,10 +98,11 @@ def limits_history_job(spark: SparkSession, base: str, out: str, loaded_at: dt.d
     keys = ["valuation_date", "source"]
     history.store_merge(stored, f"{out}/exposure_combined_history", keys, "run_datetime", loaded_at,
                         partition_keys=["valuation_date"])
-    limits = for_limits(stored, read_table(spark, base, "limit_parameters"))
-    history.store_merge(limits, f"{out}/exposure_for_limits_history", keys, "run_datetime", loaded_at,
+    # The merge reads its batch several times, so the limits rows are computed once and stored.
+    limits = _replace(for_limits(stored, read_table(spark, base, "limit_parameters")), f"{out}/exposure_for_limits")
+    history.store_merge(spark.read.parquet(limits), f"{out}/exposure_for_limits_history", keys, "run_datetime", loaded_at,
                         partition_keys=["valuation_date"])
-    return {"combined": combined, "combined_history": f"{out}/exposure_combined_history",
+    return {"combined": combined, "combined_history": f"{out}/exposure_combined_history", "limits": limits,
             "limits_history": f"{out}/exposure_for_limits_history"}
 
 

@@ -35,6 +35,8 @@ def test_exposure_history_jobs(spark, data_dir, tmp_path):
     combined = spark.read.parquet(paths["combined"])
     assert spark.read.parquet(paths["combined_history"]).count() == combined.count()
     assert spark.read.parquet(paths["limits_history"]).count() > 0
+    limits = spark.read.parquet(paths["limits"])
+    assert spark.read.parquet(paths["limits_history"]).select(limits.columns).exceptAll(limits).isEmpty()
 
 
 def test_ingest_jobs_write_nothing_without_new_input(spark, data_dir, tmp_path):
