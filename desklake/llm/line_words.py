@@ -1,0 +1,110 @@
+"""Lines of text columns as numbers: what line deduplication compares, computed for many lines at a time.
+
+A line is its words (see ``words``). Its key is a hash of them in order, its sketch has one character per word.
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from desklake.llm.words import mix, word_spans
+
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Different characters in a sketch: all that take two bytes.
+SYMBOLS = 1920
+
+
+class Lines(NamedTuple):
+    """Lines with a word: their text's place in the column, line number, key and number of words, and all words' numbers
+    and lengths in bytes."""
+
+    text: np.ndarray
+    line: np.ndarray
+    keys: np.ndarray
+    sizes: np.ndarray
+    words: np.ndarray
+    lengths: np.ndarray
+
+
+def lines_of(texts: pa.Array) -> Lines:
+    """The lines of a string column. NULL texts have none."""
+    words, offsets, data, starts, ends = word_spans(texts)
+    if not len(words):
+        none = np.empty(0, np.int64)
+        return Lines(none, none, words, none, words, none)
+    breaks = np.flatnonzero(data == 10)
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    before = np.searchsorted(breaks, np.cumsum(sizes) - sizes)
+    text = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    row = np.searchsorted(breaks, starts)
+    cut = np.flatnonzero(np.diff(row + text, prepend=-1))
+    sizes = np.diff(cut, append=len(words))
+    at = (np.arange(len(words)) - np.repeat(cut, sizes)).astype(np.uint64)
+    keys = np.add.reduceat(mix(words + at * _STEP), cut)
+    return Lines(text[cut], row[cut] - before[text[cut]], keys, sizes, words, ends - starts)
+
+
+def edits(sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """Edits that a line of so many words may be away from one that isn't longer."""
+    return np.floor((1 - similarity) * sizes + 1e-9).astype(np.int64)
+
+
+def lacking(sizes: np.ndarray, similarity: float, length: int) -> np.ndarray:
+    """Passages of ``length`` words that lines may have and a similar line lacks.
+
+    An edit takes ``length`` passages away at most, an inserted word one less. A longer similar line has inserted words,
+    so one that is a word longer is the only one that may lack more than a line of equal length.
+    """
+    return np.maximum(length * edits(sizes, similarity), length * edits(sizes + 1, similarity) - 1)
+
+
+def first_passages(sizes: np.ndarray, words: np.ndarray, lengths: np.ndarray, similarity: float, length: int = 2,
+                   spare: float = 0) -> tuple[np.ndarray, ...]:
+    """``line, passage``: the passages of ``length`` words that lines are found by, one more than a similar line may lack.
+    Those with most letters come first, since they are rare.
+
+    With ``spare``, lines have that share of passages more. ``least`` tells how many of them a line then has in common with any
+    similar one; zero where a similar line may have none of them.
+    """
+    lack = lacking(sizes, similarity, length)
+    wanted = np.where(lack > 0, lack + 1 + (spare * lack).astype(np.int64), 0)
+    line = np.repeat(np.arange(len(sizes)), sizes)
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(words))
+    at = np.flatnonzero((left >= length) & (wanted[line] > 0))
+    line, mark, letters = line[at], words[at], lengths[at]
+    for i in range(1, length):
+        mark, letters = mix(mark * _STEP + words[at + i]), letters + lengths[at + i]
+    passage = ((63 - np.minimum(letters, 63)).astype(np.uint64) << np.uint64(57)) | (mark >> np.uint64(7))
+    order = np.argsort((line.astype(np.uint64) << np.uint64(40)) | (passage >> np.uint64(23))) if len(sizes) < 1 << 24 else np.lexsort((passage, line))
+    line, passage = line[order], passage[order]
+    new = np.ones(len(line), bool)
+    new[1:] = (passage[1:] != passage[:-1]) | (line[1:] != line[:-1])
+    line, passage = line[new], passage[new]
+    different = np.bincount(line, minlength=len(sizes))
+    rank = np.arange(len(line)) - np.repeat(np.cumsum(different) - different, different)
+    first = rank < wanted[line]
+    # The shortest similar line has the fewest to spare.
+    fewest = (spare * lacking(sizes - edits(sizes, similarity), similarity, length)).astype(np.int64) + 1
+    return line[first], passage[first], np.where(lack > 0, np.clip(different - lack, 0, fewest), 1)
+
+
+def sketch(words: np.ndarray) -> str:
+    """One character per word, two bytes long in UTF-8."""
+    return (words % np.uint64(SYMBOLS) + np.uint64(128)).astype("<u2").tobytes().decode("utf-16-le")
+
+
+def symbol_counts(sketches: list[str]) -> np.ndarray:
+    """How often the characters of each of 256 groups occur in each sketch, one row per sketch."""
+    line = np.repeat(np.arange(len(sketches)), np.fromiter(map(len, sketches), np.int64, len(sketches)))
+    group = np.frombuffer("".join(sketches).encode("utf-16-le"), "<u2") % 256
+    return np.bincount(line * 256 + group, minlength=256 * len(sketches)).astype(np.int32).reshape(-1, 256)
+
+
+def may_be_similar(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+    """False only for rows of symbol counts whose lines are too far apart: an edit replaces one word at most."""
+    longest = np.maximum(a.sum(axis=1), b.sum(axis=1))
+    return longest - np.minimum(a, b).sum(axis=1) <= edits(longest, similarity)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from desklake.llm import decontamination, jaccard_join, line_dedup, lm_scoring, packing, quality_rules, sharding
+from desklake.llm import decontamination, jaccard_join, line_dedup, line_search, lm_scoring, packing, quality_rules, sharding
 from desklake.llm.stored import Stored
 
 SCHEMA = "doc_id long, text string, words int, source string"
@@ -199,6 +199,23 @@ def test_every_near_copy_of_a_line_is_found(spark, tables, size):
     assert len(rows) > 60 and got == {i: "" if i % 2 else t for i, t in rows}
 
 
+def test_only_lines_with_a_near_copy_are_searched(spark):
+    # Made-up lines that all share one passage; every tenth has a copy with a few other words.
+    rows = [" ".join([f"a{i}x{k}" for k in range(30)] + WORDS[:5]) for i in range(200)]
+    rows += [" ".join(["new", *r.split()[1:20], "other", *r.split()[21:]]) for r in rows[::10]]
+    found = line_search.likely_lines(spark.createDataFrame([(r,) for r in rows], "text string").repartition(5), 0.8)
+    assert found.distinct().count() == 40
+
+
+def test_unlike_lines_of_one_passage_are_no_candidates(spark):
+    # Made-up sketches: one list that 300 unlike lines share, and a near copy of the first line.
+    draw = random.Random(3)
+    lines = ["".join(chr(draw.randint(1, 255)) for _ in range(150)) for _ in range(300)]
+    lines.append(lines[0][:140] + "\x01" * 10)
+    rows = spark.createDataFrame([(1, i, i, s) for i, s in enumerate(lines)], "cell long, key long, component long, sketch string")
+    assert [tuple(r) for r in line_dedup.close_pairs(rows).collect()] == [(0, 300)]
+
+
 def test_packing_places_every_token_once(docs):
     ids = {i: packing.token_ids(t, packing.ranks_path()) for i, t in ROWS}
     pieces = packing.packed(docs, packing.ranks_path()).collect()
