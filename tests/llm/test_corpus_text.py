@@ -216,6 +216,13 @@ def test_unlike_lines_of_one_passage_are_no_candidates(spark):
     assert [tuple(r) for r in line_dedup.close_pairs(rows).collect()] == [(0, 300)]
 
 
+def test_stored_tables_leave_no_shuffle_files(spark, tables):
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    before = tracker.shuffleStatuses().size()
+    assert tables.keep(spark.range(100).groupBy((F.col("id") % 7).alias("k")).count()).count() == 7
+    assert tracker.shuffleStatuses().size() <= before + 1  # that of the last count
+
+
 def test_packing_places_every_token_once(docs):
     ids = {i: packing.token_ids(t, packing.ranks_path()) for i, t in ROWS}
     pieces = packing.packed(docs, packing.ranks_path()).collect()
