@@ -216,6 +216,26 @@ def test_unlike_lines_of_one_passage_are_no_candidates(spark):
     assert [tuple(r) for r in line_dedup.close_pairs(rows).collect()] == [(0, 300)]
 
 
+def test_lines_with_added_words_share_a_passage(spark):
+    # Made-up lines of 18 words; copies have two words more and two others replaced, each as far apart as can be.
+    rows = []
+    for i in range(30):
+        line = [f"{'abcdefgh'[(i * k) % 8] * (1 + (i + k) % 7)}{k}" for k in range(18)]
+        near = [*line[:3], "new", *line[3:7], "more", *line[7:10], "other", *line[11:14], "last", *line[15:]]
+        rows.append((" ".join(line), " ".join(near)))
+    lines = spark.createDataFrame(rows, "line string, near string")
+    found = lines.select(*(line_search.first_passages(line_search.word_numbers(F.split(c, " ")), 0.8, 3).alias(c) for c in ("line", "near")))
+    assert all(set(r.line) & set(r.near) for r in found.collect())
+
+
+def test_line_dedup_runs_no_python_in_tasks(spark, tables, monkeypatch):
+    plans, keep = [], tables.keep
+    monkeypatch.setattr(tables, "keep", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or keep(df))
+    docs = spark.createDataFrame([(1, _text(5, 40)), (2, _text(5, 40) + " more")], "doc_id long, text string").repartition(2)
+    assert [r.text for r in line_dedup.without_repeats(docs, tables).orderBy("doc_id").collect()] == [_text(5, 40), ""]
+    assert plans and not [p for p in plans if "Arrow" in p or "Python" in p]
+
+
 def test_stored_tables_leave_no_shuffle_files(spark, tables):
     tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
     before = tracker.shuffleStatuses().size()
